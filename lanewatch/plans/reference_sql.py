@@ -1,0 +1,167 @@
+"""Plain SQL statements of what several jobs return, for checking them.
+
+Each constant is a self-contained query for an engine with tables named
+``order_lines``, ``order_store``, ``lane_scores`` and ``detections``, written in
+a portable dialect (DuckDB's). They state the results the Spark jobs must give;
+the tests run both and compare.
+"""
+
+from lanewatch.schemas import MISSING_TOKENS
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _missing_text(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_TOKENS}))"
+
+
+def _missing_number(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))"
+
+
+def _parse(c: str) -> str:
+    return (f"COALESCE(CASE WHEN regexp_full_match({c}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}') "
+            f"THEN try_strptime({c}, '%m/%d/%Y %H:%M') END, "
+            f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+_LABELS = ["delivery_status", "order_status", "shipping_mode", "product_name", "category_name",
+           "market", "order_region", "customer_segment"]
+_MEDIANS = ["quantity", "discount_rate", "profit_ratio"]
+
+KEPT_LINES_CTE = f"""kept AS (
+  SELECT * FROM order_lines
+  WHERE order_id IS NOT NULL
+    AND NOT {_missing_text('order_date')} AND NOT {_missing_text('ship_date')}
+    AND NOT {_missing_number('ship_days_real')} AND NOT {_missing_number('ship_days_sched')}
+)"""
+
+CLEAN_LINES_CTE = KEPT_LINES_CTE + """,
+medians AS (
+  SELECT """ + ", ".join(
+    f"median({c}) FILTER (WHERE NOT {_missing_number(c)}) AS m_{c}" for c in _MEDIANS) + """
+  FROM kept
+),
+filled AS (
+  SELECT kept.* REPLACE (
+    """ + ",\n    ".join(
+    [f"CASE WHEN {_missing_number(c)} THEN m_{c} ELSE {c} END AS {c}" for c in _MEDIANS]
+    + [f"CASE WHEN {_missing_text(c)} THEN 'Unknown' ELSE {c} END AS {c}" for c in _LABELS]) + f"""
+  )
+  FROM kept, medians
+),
+parsed AS (
+  SELECT *, {_parse('order_date')} AS order_ts, {_parse('ship_date')} AS ship_ts FROM filled
+),
+clean AS (
+  SELECT *, ship_days_real - ship_days_sched AS delay_days,
+         CASE WHEN ship_days_real - ship_days_sched > 0 THEN 1 ELSE 0 END AS is_delayed,
+         year(order_ts) AS order_year, month(order_ts) AS order_month
+  FROM parsed WHERE order_ts IS NOT NULL AND ship_ts IS NOT NULL
+)"""
+
+LANES_CTE = CLEAN_LINES_CTE + """,
+lane_metrics AS (
+  SELECT market, order_region, shipping_mode, count(order_id) AS total_orders,
+         round_even(avg(delay_days) * 100, 0) / 100 AS avg_delay_days,
+         round_even((avg(is_delayed) * 100) * 100, 0) / 100 AS late_rate,
+         round_even(avg(quantity) * 100, 0) / 100 AS avg_quantity
+  FROM clean GROUP BY market, order_region, shipping_mode
+),
+lanes AS (
+  SELECT CAST(row_number() OVER (ORDER BY market, order_region, shipping_mode) AS BIGINT) AS supplier_id, *
+  FROM lane_metrics
+)"""
+
+ORDERS_CTE = LANES_CTE + """,
+firsts AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_row, line_id) = 1
+),
+orders AS (
+  SELECT f.order_id, l.supplier_id, strftime(f.order_ts, '%Y-%m-%d') AS order_date_str,
+         strftime(f.ship_ts, '%Y-%m-%d') AS ship_date_str, f.ship_days_real, f.ship_days_sched,
+         f.delay_days, f.is_delayed, f.late_delivery_risk, f.delivery_status, f.order_status,
+         f.quantity, f.discount_rate, f.profit_ratio, f.product_name, f.category_name,
+         f.market, f.order_region, f.shipping_mode, f.order_year, f.order_month
+  FROM firsts f JOIN lanes l USING (market, order_region, shipping_mode)
+)"""
+
+DROP_INCOMPLETE_LINES_SQL = "WITH " + KEPT_LINES_CTE + """
+SELECT line_id, file_row, order_id, order_date, ship_date, ship_days_real, ship_days_sched FROM kept"""
+
+FILL_MEDIANS_SQL = "WITH " + KEPT_LINES_CTE + """
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, median({c}) FILTER (WHERE NOT {_missing_number(c)}) AS median, "
+    f"count(*) FILTER (WHERE {_missing_number(c)}) AS lines_filled FROM kept" for c in _MEDIANS)
+
+FILL_UNKNOWN_LABELS_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT line_id, file_row, """ + ", ".join(_LABELS) + " FROM filled"
+
+PARSED_DATES_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT line_id, file_row, order_ts, ship_ts FROM parsed WHERE order_ts IS NOT NULL AND ship_ts IS NOT NULL"""
+
+CLEAN_LINES_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT line_id, file_row, order_id, delay_days, is_delayed, order_year, order_month, quantity FROM clean"""
+
+LANE_SCORECARD_SQL = "WITH " + LANES_CTE + """
+SELECT supplier_id, market, order_region, shipping_mode, total_orders, avg_delay_days, late_rate, avg_quantity
+FROM lanes"""
+
+FIRST_LINE_PER_ORDER_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT order_id, line_id, file_row FROM clean
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_row, line_id) = 1"""
+
+LINE_LANE_IDS_SQL = "WITH " + LANES_CTE + """
+SELECT c.line_id, c.file_row, l.supplier_id FROM clean c JOIN lanes l USING (market, order_region, shipping_mode)"""
+
+REJECTED_LINES_SQL = f"""
+SELECT line_id, file_row, order_id,
+       CASE WHEN order_id IS NULL OR {_missing_text('order_date')} OR {_missing_text('ship_date')}
+                 OR {_missing_number('ship_days_real')} OR {_missing_number('ship_days_sched')}
+            THEN 'missing_field' ELSE 'bad_date' END AS reason
+FROM order_lines
+WHERE order_id IS NULL OR {_missing_text('order_date')} OR {_missing_text('ship_date')}
+   OR {_missing_number('ship_days_real')} OR {_missing_number('ship_days_sched')}
+   OR {_parse('order_date')} IS NULL OR {_parse('ship_date')} IS NULL"""
+
+CLEAN_ORDERS_SQL = "WITH " + ORDERS_CTE + "\nSELECT * FROM orders"
+
+PREPROCESS_SUMMARY_SQL = "WITH " + ORDERS_CTE + """
+SELECT (SELECT count(*) FROM orders) AS orders, (SELECT count(*) FROM lanes) AS lanes,
+       round((SELECT avg(is_delayed) * 100 FROM orders), 1) AS late_pct,
+       round((SELECT avg(delay_days) FROM orders), 2) AS mean_delay_days"""
+
+MONTHLY_DELAY_TREND_SQL = "WITH " + ORDERS_CTE + """
+SELECT order_year, order_month, count(*) AS orders, sum(is_delayed) AS late_orders,
+       sum(is_delayed) * 100.0 / count(*) AS late_pct, avg(delay_days) AS avg_delay_days
+FROM orders GROUP BY order_year, order_month"""
+
+LATE_FLAG_AGREEMENT_SQL = "WITH " + ORDERS_CTE + """
+SELECT late_delivery_risk, is_delayed, count(*) AS orders FROM orders GROUP BY late_delivery_risk, is_delayed"""
+
+LANE_LATE_RATE_ROLLUP_SQL = "WITH " + ORDERS_CTE + """
+SELECT 3 AS level, market, order_region, shipping_mode, count(*) AS orders, avg(is_delayed) * 100 AS late_pct
+FROM orders GROUP BY market, order_region, shipping_mode
+UNION ALL SELECT 2, market, order_region, NULL, count(*), avg(is_delayed) * 100 FROM orders GROUP BY market, order_region
+UNION ALL SELECT 1, market, NULL, NULL, count(*), avg(is_delayed) * 100 FROM orders GROUP BY market
+UNION ALL SELECT 0, NULL, NULL, NULL, count(*), avg(is_delayed) * 100 FROM orders"""
+
+LANE_MONTH_SCORECARD_SQL = "WITH " + LANES_CTE + """
+SELECT l.supplier_id, c.order_year, c.order_month, count(*) AS lines, avg(c.delay_days) AS avg_delay_days,
+       avg(c.is_delayed) * 100 AS late_rate, avg(c.quantity) AS avg_quantity
+FROM clean c JOIN lanes l USING (market, order_region, shipping_mode)
+GROUP BY l.supplier_id, c.order_year, c.order_month"""
+
+SHIP_DATE_CONSISTENCY_SQL = "WITH " + CLEAN_LINES_CTE + """,
+firsts AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_row, line_id) = 1
+)
+SELECT order_id, ship_days_real,
+       CAST(floor(epoch_us(ship_ts - order_ts) / 86400000000.0) AS BIGINT) AS elapsed_days
+FROM firsts
+WHERE floor(epoch_us(ship_ts - order_ts) / 86400000000.0) <> ship_days_real"""
+
+EXACT_COPIES_SQL = """
+SELECT line_id, file_row, count(*) AS copies FROM order_lines
+GROUP BY ALL HAVING count(*) > 1"""
