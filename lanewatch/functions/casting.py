@@ -30,6 +30,11 @@ def lenient_integer(c: Column, dtype: T.DataType, to: str = "bigint") -> Column:
     return F.coalesce(d.try_cast(to), F.lit(0).cast(to))
 
 
+def checked_decimal(c: Column, precision: int, scale: int, name: str) -> Column:
+    """Decimal rounded half away from zero; null stays null, overflow fails the job."""
+    return _checked_decimal(c.cast("double"), precision, scale, name)
+
+
 def _checked_decimal(d: Column, precision: int, scale: int, name: str) -> Column:
     casted = d.try_cast(T.DecimalType(precision, scale))
     return F.when(d.isNotNull() & casted.isNull(),
