@@ -123,3 +123,12 @@ def tier_counts(tiered: DataFrame) -> DataFrame:
     counts = tiered.groupBy("risk_level").agg(F.count(F.lit(1)).alias("orders"))
     return (tiers.join(F.broadcast(counts), "risk_level", "left").orderBy("_i")
             .select("risk_level", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
+
+
+def approx_contamination_offset(scored: DataFrame, score_col: str, contamination: float = CONTAMINATION,
+                                accuracy: int = 10000) -> DataFrame:
+    """One row: a sketch-based threshold (rank error 1/accuracy) and the scores strictly below it."""
+    offset = scored.agg(F.percentile_approx(score_col, contamination, accuracy).alias("offset"))
+    return (scored.crossJoin(F.broadcast(offset))
+            .agg(F.first("offset").alias("offset"),
+                 F.count_if(F.col(score_col) < F.col("offset")).alias("flagged")))
