@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Each format as a whole-text pattern with groups year, month, day, hour, minute, second.
+# Each accepted format with the whole-text pattern it must match first; the
+# pattern enforces digit counts, the parser enforces real dates and times.
 _PATTERNS = {
-    "M/d/yyyy H:mm": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$", (3, 1, 2, 4, 5, None)),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, None, None, None)),
+    "M/d/yyyy H:mm": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+    "yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$",
 }
 
 
 def _parse_one(c: Column, fmt: str) -> Column:
-    pattern, groups = _PATTERNS[fmt]
-
-    def part(i):
-        if i is None:
-            return F.lit(0)
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    y, mo, d, h, mi, s = (part(i) for i in groups)
-    stamp = F.try_make_timestamp(y, mo, d, h, mi, s.cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(c.rlike(pattern), stamp)
+    # The text is read as UTC by appending an explicit offset, so the session
+    # time zone does not matter.
+    stamped = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(f"{fmt} Z"))
+    return F.when(c.rlike(_PATTERNS[fmt]), stamped)
 
 
 def parse_timestamp(c: Column, formats=("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")) -> Column:
