@@ -127,7 +127,9 @@ def monthly_late_rate(clean: DataFrame, grace_days: int = MONTH_GRACE_DAYS, dela
     month_start = F.make_timestamp(F.col("order_year"), F.col("order_month"), F.lit(1), F.lit(0), F.lit(0),
                                    F.lit(0), F.lit("UTC"))
     close = F.add_months(month_start, 1).cast("timestamp") + F.expr(f"INTERVAL {grace_days} DAYS")
-    counted = (clean.where(F.col("extracted_at") < close)
+    # The watermark follows every line's export time, counted or not, so a
+    # month closes when the export clock passes its close.
+    counted = (clean.withWatermark("extracted_at", delay).where(F.col("extracted_at") < close)
                .select("order_year", "order_month", "is_delayed", "extracted_at"))
 
     def per_month(key, batches, state):
@@ -145,7 +147,7 @@ def monthly_late_rate(clean: DataFrame, grace_days: int = MONTH_GRACE_DAYS, dela
         state.update((lines, late))
         state.setTimeoutTimestamp(int(_month_close(year, month, grace_days).value // 1_000_000))
 
-    return (counted.withWatermark("extracted_at", delay).groupBy("order_year", "order_month")
+    return (counted.groupBy("order_year", "order_month")
             .applyInPandasWithState(per_month, MONTH_OUT, MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
