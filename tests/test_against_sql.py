@@ -2,7 +2,7 @@
 
 import pytest
 
-from lanewatch.plans import preprocess, reference_sql as R
+from lanewatch.plans import preprocess, result_sql as R
 from tests.compare import assert_same
 
 CASES = [
