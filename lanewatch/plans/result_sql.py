@@ -165,3 +165,98 @@ WHERE floor(epoch_us(ship_ts - order_ts) / 86400000000.0) <> ship_days_real"""
 EXACT_COPIES_SQL = """
 SELECT line_id, file_row, count(*) AS copies FROM order_lines
 GROUP BY ALL HAVING count(*) > 1"""
+
+_TIER_OF_ORDERS = """tiered AS (
+  SELECT o.*, coalesce(d.risk_level, 'NORMAL') AS tier, d.anomaly_score AS tier_score
+  FROM order_store o
+  LEFT JOIN (SELECT order_id, arg_min(risk_level, result_id) AS risk_level,
+                    arg_min(anomaly_score, result_id) AS anomaly_score
+             FROM detections GROUP BY order_id) d USING (order_id)
+),
+tiers AS (SELECT * FROM (VALUES ('HIGH', 0), ('MEDIUM', 1), ('LOW', 2), ('NORMAL', 3)) t(risk_level, i))"""
+
+ANOMALY_RATE_SQL = """
+SELECT (SELECT count(DISTINCT d.order_id) FROM detections d
+        WHERE d.is_anomaly = 1 AND d.order_id IN (SELECT order_id FROM order_store)) AS flagged,
+       (SELECT count(*) FROM order_store) AS orders,
+       CASE WHEN (SELECT count(*) FROM order_store) > 0
+            THEN 100.0 * (SELECT count(DISTINCT d.order_id) FROM detections d
+                          WHERE d.is_anomaly = 1 AND d.order_id IN (SELECT order_id FROM order_store))
+                 / (SELECT count(*) FROM order_store) END AS flagged_pct"""
+
+RISK_TIER_COUNTS_SQL = "WITH " + _TIER_OF_ORDERS + """
+SELECT t.risk_level, count(x.order_id) AS orders
+FROM tiers t LEFT JOIN tiered x ON x.tier = t.risk_level GROUP BY t.risk_level"""
+
+RISK_SUMMARY_SQL = "WITH " + _TIER_OF_ORDERS + """
+SELECT t.risk_level, count(x.order_id) AS orders,
+       100.0 * count(x.order_id) / (SELECT count(*) FROM order_store) AS share_pct,
+       avg(CASE WHEN t.risk_level <> 'NORMAL' THEN CAST(x.tier_score AS DOUBLE) END) AS avg_score
+FROM tiers t LEFT JOIN tiered x ON x.tier = t.risk_level GROUP BY t.risk_level"""
+
+FEATURE_PROFILE_SQL = "WITH " + _TIER_OF_ORDERS + """
+SELECT tier AS risk_level, count(*) AS orders,
+       avg(coalesce(CAST(delay_days AS DOUBLE), 0)) AS avg_delay_days,
+       avg(coalesce(CAST(quantity AS DOUBLE), 0)) AS avg_quantity,
+       avg(coalesce(CAST(discount_rate AS DOUBLE), 0)) AS avg_discount_rate,
+       avg(coalesce(CAST(profit_ratio AS DOUBLE), 0)) AS avg_profit_ratio
+FROM tiered GROUP BY tier"""
+
+NORMALIZED_SCORES_SQL = """
+SELECT result_id, order_id, anomaly_score,
+       CASE WHEN max(anomaly_score) OVER () = min(anomaly_score) OVER () THEN 0.0
+            ELSE CAST(max(anomaly_score) OVER () - anomaly_score AS DOUBLE)
+                 / CAST(max(anomaly_score) OVER () - min(anomaly_score) OVER () AS DOUBLE) END AS normalized
+FROM detections"""
+
+STORE_ROW_COUNTS_SQL = """
+SELECT 'lane_scores' AS table_name, count(*) AS row_count FROM lane_scores
+UNION ALL SELECT 'order_store', count(*) FROM order_store
+UNION ALL SELECT 'detections', count(*) FROM detections"""
+
+STORE_VIOLATIONS_SQL = """
+SELECT 'lane_scores' AS table_name, 'null_key' AS kind, CAST(NULL AS BIGINT) AS key_value, count(*) AS rows
+FROM lane_scores WHERE supplier_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'lane_scores', 'repeated_key', supplier_id, count(*) FROM lane_scores
+  WHERE supplier_id IS NOT NULL GROUP BY supplier_id HAVING count(*) > 1
+UNION ALL SELECT 'order_store', 'null_key', NULL, count(*) FROM order_store WHERE order_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'order_store', 'repeated_key', order_id, count(*) FROM order_store
+  WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'order_store', 'orphan', supplier_id, count(*) FROM order_store
+  WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM lane_scores WHERE supplier_id IS NOT NULL)
+  GROUP BY supplier_id
+UNION ALL SELECT 'detections', 'null_key', NULL, count(*) FROM detections WHERE result_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'detections', 'repeated_key', result_id, count(*) FROM detections
+  WHERE result_id IS NOT NULL GROUP BY result_id HAVING count(*) > 1
+UNION ALL SELECT 'detections', 'orphan', order_id, count(*) FROM detections
+  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM order_store WHERE order_id IS NOT NULL)
+  GROUP BY order_id"""
+
+ORDER_FEATURES_SQL = """
+SELECT order_id, CAST(delay_days AS DOUBLE) AS delay_days, CAST(quantity AS DOUBLE) AS quantity,
+       CAST(discount_rate AS DOUBLE) AS discount_rate, CAST(profit_ratio AS DOUBLE) AS profit_ratio
+FROM order_store"""
+
+FILLED_FEATURES_SQL = """
+SELECT order_id, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) THEN 0.0 ELSE CAST({c} AS DOUBLE) END AS {c}"
+    for c in ["delay_days", "quantity", "discount_rate", "profit_ratio"]) + "\nFROM order_store"
+
+LANE_LATE_RATE_PANEL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY late_rate DESC, supplier_id) AS INT) AS rank, supplier_id, market,
+       order_region, shipping_mode, total_orders, late_rate FROM lane_scores"""
+
+ANOMALY_DETAIL_PANEL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY d.anomaly_score, d.order_id, d.result_id) AS INT) AS rank,
+       d.result_id, d.order_id, d.anomaly_score, d.risk_level, o.product_name, o.category_name,
+       o.market, o.order_region, o.shipping_mode, o.supplier_id
+FROM detections d JOIN order_store o USING (order_id)"""
+
+LANE_RISK_PANEL_SQL = """
+WITH worst AS (SELECT order_id, min(anomaly_score) AS w FROM detections GROUP BY order_id),
+per AS (SELECT o.supplier_id, count(*) AS orders, count(w.w) AS flagged, min(w.w) AS worst
+        FROM order_store o LEFT JOIN worst w USING (order_id) GROUP BY o.supplier_id)
+SELECT l.supplier_id, l.market, l.order_region, l.shipping_mode, coalesce(p.orders, 0) AS orders,
+       coalesce(p.flagged, 0) AS flagged, CASE WHEN p.orders > 0 THEN p.flagged * 100.0 / p.orders END AS flagged_pct,
+       p.worst AS worst_score
+FROM lane_scores l LEFT JOIN per p USING (supplier_id)"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lanewatch.plans import preprocess, result_sql as R
+from lanewatch.plans import detect, load, preprocess, reports, result_sql as R
 from tests.compare import assert_same
 
 CASES = [
@@ -31,3 +31,28 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(preprocess, name)(spark, data_dir), data_dir, sql)
+
+
+
+
+STORED_CASES = [
+    (detect.anomaly_rate, R.ANOMALY_RATE_SQL),
+    (detect.risk_tier_counts, R.RISK_TIER_COUNTS_SQL),
+    (reports.report_risk_summary, R.RISK_SUMMARY_SQL),
+    (reports.anomaly_feature_profile, R.FEATURE_PROFILE_SQL),
+    (detect.normalize_anomaly_scores, R.NORMALIZED_SCORES_SQL),
+    (load.store_row_counts, R.STORE_ROW_COUNTS_SQL),
+    (load.check_store_constraints, R.STORE_VIOLATIONS_SQL),
+    (detect.scan_order_features, R.ORDER_FEATURES_SQL),
+    (detect.prepare_anomaly_features, R.FILLED_FEATURES_SQL),
+    (reports.report_lane_late_rate, R.LANE_LATE_RATE_PANEL_SQL),
+    (reports.report_anomaly_detail, R.ANOMALY_DETAIL_PANEL_SQL),
+    (reports.report_lane_risk, R.LANE_RISK_PANEL_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", STORED_CASES, ids=[c[0].__name__ for c in STORED_CASES])
+def test_stored_table_job_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(job(spark, data_dir), data_dir, sql)
