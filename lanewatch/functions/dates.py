@@ -27,3 +27,8 @@ def parse_timestamp(c: Column, formats=("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss"))
     nonexistent date or time (Feb 30, month 13, hour 25) gives null.
     """
     return F.coalesce(*[_parse_one(c, f) for f in formats])
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lanewatch.functions.dates import parse_timestamp
+from lanewatch.functions.dates import parse_timestamp, utc_date
 from lanewatch.functions.nulls import is_missing, is_missing_text, present_number
 from lanewatch.operators.quantiles import exact_quantiles
 from lanewatch.schemas import (
@@ -97,8 +97,8 @@ def derive_delay(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "delay_days": delay,
         "is_delayed": (delay > 0).cast("int"),
-        "order_year": F.year("order_ts"),
-        "order_month": F.month("order_ts"),
+        "order_year": F.year(utc_date(F.col("order_ts"))),
+        "order_month": F.month(utc_date(F.col("order_ts"))),
     })
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lanewatch.functions.dates import utc_date
 from lanewatch.functions.rounding import round_half_even_exact
 from lanewatch.schemas import CLEAN_ORDERS
 
@@ -22,8 +23,8 @@ def first_line_per_order(clean: DataFrame, position: str = "file_row", tie: str
 def project_orders(first_lines_with_ids: DataFrame) -> DataFrame:
     """The cleaned order table: parsed dates as ``yyyy-MM-dd`` text and fixed columns."""
     df = first_lines_with_ids.withColumns({
-        "order_date_str": F.date_format("order_ts", "yyyy-MM-dd"),
-        "ship_date_str": F.date_format("ship_ts", "yyyy-MM-dd"),
+        "order_date_str": F.date_format(utc_date(F.col("order_ts")), "yyyy-MM-dd"),
+        "ship_date_str": F.date_format(utc_date(F.col("ship_ts")), "yyyy-MM-dd"),
     })
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_ORDERS])
 

@@ -110,3 +110,14 @@ def test_first_line_ignores_rejected_earlier_line(spark):
     clean = cleaning.clean_order_lines(lines_frame(spark, rows)).lines
     first = order_ops.first_line_per_order(clean).collect()
     assert [(r.order_id, r.file_row) for r in first] == [(5, 1)]
+
+
+def test_calendar_fields_ignore_session_time_zone(spark):
+    rows = [dict(order_id=1, order_date="1/1/2025 1:00", ship_date="1/31/2025 23:30", ship_days_real=1.0,
+                 ship_days_sched=1.0, market="Europe", order_region="West", shipping_mode="Ground")]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        o = preprocess(lines_frame(spark, rows)).orders.first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (o.order_year, o.order_month, o.order_date_str, o.ship_date_str) == (2025, 1, "2025-01-01", "2025-01-31")
