@@ -105,14 +105,20 @@ def grow_tree(rows: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list
 
 def draw_tree_samples(df: DataFrame, key: str, features: list[str], n: int, n_trees: int,
                       sample_size: int, seed: int) -> DataFrame:
-    """(tree_id, features...) rows: each tree's sample, from one pass over the table."""
+    """(tree_id, _pos, features...) rows: each tree's sample, from one pass over the table.
+
+    The (tree, position) pairs come from ``range`` arithmetic and meet the
+    numbered sample in an equi-join; both sides hold at most trees x psi rows.
+    """
+    spark = df.sparkSession
     m = min(n, n_trees * sample_size)
     h = F.xxhash64(F.lit(seed), F.col(key))
     picked = df.select(key, *features, h.alias("_h")).orderBy("_h", key).limit(m)
     numbered = picked.withColumn("_pos", F.row_number().over(Window.orderBy("_h", key)) - 1)
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                     lambda t: F.pmod(F.col("_pos") - t * sample_size, F.lit(m)) < sample_size)
-    return numbered.select(F.explode(trees).alias("tree_id"), "_pos", *features)
+    slots = spark.range(n_trees * sample_size).select(
+        (F.col("id") / F.lit(sample_size)).cast("int").alias("tree_id"),
+        F.pmod(F.col("id"), F.lit(m)).alias("_pos"))
+    return slots.join(F.broadcast(numbered.select("_pos", *features)), "_pos")
 
 
 def fit_forest(df: DataFrame, key: str, features: list[str], n_trees: int = 200, max_samples: int = 256,
@@ -130,7 +136,11 @@ def fit_forest(df: DataFrame, key: str, features: list[str], n_trees: int = 200,
         nodes = grow_tree(pdf[features].to_numpy(dtype=float), int(pdf["tree_id"].iloc[0]), seed, max_depth)
         return pd.DataFrame(nodes, columns=NODE_SCHEMA.fieldNames())
 
-    nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    # The sample is small, so adaptive execution would fold it into one task;
+    # an explicit partition count keeps the trees growing in parallel.
+    parts = max(1, min(n_trees, df.sparkSession.sparkContext.defaultParallelism))
+    nodes = (samples.repartition(parts, "tree_id").groupBy("tree_id")
+             .applyInPandas(grow, NODE_SCHEMA).toPandas())
     return Forest(features, n_trees, psi, max_depth, seed, nodes)
 
 
