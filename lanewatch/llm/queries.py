@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm import benchmark_overlap, language_id, main_text, quality_neighbours, quality_rules, source_mixing, token_files
+from lanewatch.llm import (
+    benchmark_overlap, language_id, main_text, near_duplicates, near_lines, quality_neighbours, quality_rules, source_mixing, suffix_tree, token_files)
 from lanewatch.llm.arrow_text import fold, table
 from lanewatch.session import run_dir
 
@@ -58,3 +59,21 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer, END)
     return token_files.token_index(spark, path)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from six folds in seven."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scores = suffix_tree.score_texts(docs, docs.where(~held_out))
+    return scores.withColumn("held_out", held_out)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that repeat an earlier one, exactly or nearly."""
+    return near_lines.repeated_lines(table(spark, data_dir, "documents"))
