@@ -17,7 +17,7 @@ from itertools import combinations, count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm.arrow_text import steps, text_bytes, written
@@ -27,7 +27,9 @@ SHINGLE = 5
 #: Similarity in hundredths from which two texts are linked.
 SIMILAR = 80
 #: A shingle in this share of all texts is frequent. At most (shingles a text) / FREQUENT of them exist.
-FREQUENT = 0.002
+FREQUENT = 0.0005
+#: A text's row number lies below these bits; its rare shingles, counted up to a limit, lie above them.
+ROW_BITS, MOST_RARE = 48, (1 << 15) - 1
 #: Tables of ids up to this size go to every executor; larger ones are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -110,7 +112,7 @@ def _frequent(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """Signatures of a set, and how many of its shingles are rare.
+    """Signatures of a set, even ones of rare shingles and odd ones of frequent pairs, and its number of rare shingles.
 
     A similar set lacks at most ``lost`` of these shingles. Classes depend on the
     magnitude of a set's size, so a set near a boundary has signatures for both sides.
@@ -123,8 +125,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
         common = frequent[at] == shingles
     rare = shingles[~common]
     if len(rare) > lost or n < 2:
-        return rare[:lost + 1], len(rare)
-    found, rest = [rare], shingles[common]
+        return rare[:lost + 1] & ~1, len(rare)
+    found, rest = [rare & ~1], shingles[common]
     for level in {int(n * SIMILAR / 100).bit_length(), n.bit_length(), int(n * 100 / SIMILAR).bit_length()}:
         classes = max(1, (1 << level) // 32)
         group = (rest.view(np.uint64) >> np.uint64(7)) % np.uint64(classes)
@@ -136,7 +138,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
             if covered > lost:
                 break
         pairs = np.array([p for members in seen.values() for p in combinations(members, 2)], np.int64).view(np.uint64).reshape(-1, 2)
-        found.append(_mix(_mix(pairs[:, 0] + np.uint64(level)) + pairs[:, 1]).view(np.int64))
+        found.append(_mix(_mix(pairs[:, 0] + np.uint64(level)) + pairs[:, 1]).view(np.int64) | 1)
     return np.concatenate(found), len(rare)
 
 
@@ -145,7 +147,7 @@ def _describe(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 33)
+        numbers = count(TaskContext.get().partitionId() << 28)
         for batch in steps(batches, "text"):
             sets = shingle_sets(batch.column("text"))
             found = [signatures(s, shared.value) for s in sets]
@@ -169,25 +171,32 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(row, shingles) of the wanted rows (row, key, mark), stored."""
+    """(row, shingles) of the wanted rows (row, key, mark), stored.
+
+    Half of each hash is kept. Two texts of a thousand words then seem to share one
+    shingle too many in one of 4,000 comparisons, which matters only at the very limit.
+    """
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             sets = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
-                                                               pa.array(np.concatenate(sets)))], ["row", "shingles"])
+                                                               pa.array(np.concatenate(sets).astype(np.int32)))], ["row", "shingles"])
 
     wanted = wanted.select("row", F.col("key").alias("k"), F.col("mark").alias("m"))
     found = docs.join(_small(wanted), F.col("key").eqNullSafe(F.col("k")) & (F.col("mark") == F.col("m")))
-    return written(found.select("row", "text").mapInArrow(shingle, "row long, shingles array<long>").dropDuplicates(["row"]), "sets")
+    return written(found.select("row", "text").mapInArrow(shingle, "row long, shingles array<int>").dropDuplicates(["row"]), "sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _similar(docs: DataFrame, ids: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the stored pairs (a, b) whose sets are similar enough, stored."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    sets = _sets(docs, written(ids.join(named, "row", "left_semi"), "wanted"))
     left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return pairs.join(right, "b").join(left, "a").where(100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    close = 100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)
+    return written(pairs.join(right, "b").join(left, "a").where(close).select("a", "b"), "similar")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,26 +211,34 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = written(described.where("size > 0").groupBy("digest")
                      .agg(F.min(F.struct("rare", "row")).alias("first"), F.count("*").alias("n")).select("digest", "first.row"), "copies")
     single = described.where("size > 1").join(copies.select("row"), "row", "left_semi")
-    listed = single.select("row", "rare", "size", F.explode(F.array_distinct("signatures")).alias("signature"))
-    # What only one text has links nothing.
-    leaders = listed.groupBy("signature").agg(F.count("*").alias("n"), F.min(F.struct("rare", "row")).alias("leader")).where("n > 1")
-    lists = written(listed.join(leaders.select("signature", F.col("leader.row").alias("leader")), "signature"), "lists")
-    first = written(lists.where("row != leader").select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), "pairs")
+    turn = F.shiftleft(F.least("rare", F.lit(MOST_RARE)), ROW_BITS).bitwiseOR(F.col("row"))
+    same = Window.partitionBy("signature")
+    listed = single.select(turn.alias("turn"), F.explode(F.array_distinct("signatures")).alias("signature"))
+    listed = listed.withColumns({"n": F.count("*").over(same), "leader": F.min("turn").over(same)}).where("n > 1")
+    row = lambda turn: F.col(turn).bitwiseAND((1 << ROW_BITS) - 1)
+    lists = written(listed.select("signature", row("turn").alias("row"), row("leader").alias("leader")), "lists")
+    sizes = described.select(F.col("row").alias("sized"), "size", (F.col("size") - F.col("rare")).alias("common"))
+    # Texts that meet only by frequent shingles share no rare one, as those of both are all listed.
+    possible = ((100 * F.col("size") >= SIMILAR * F.col("b_size")) & (100 * F.col("b_size") >= SIMILAR * F.col("size"))
+                & ((F.col("signature") % 2 == 0) | ((100 + SIMILAR) * F.least("common", "b_common") >= SIMILAR * (F.col("size") + F.col("b_size")))))
+    other = sizes.withColumnsRenamed({"sized": "b_sized", "size": "b_size", "common": "b_common"})
+
     ids = described.select("row", "key", "mark")
-    sets = _sets(docs, written(ids.join(lists.select("row").distinct(), "row", "left_semi"), "wanted"))
-    links = written(_verified(first, sets), "similar")
+    led = lists.where("row != leader").join(sizes, F.col("row") == F.col("sized")).join(other, F.col("leader") == F.col("b_sized"))
+    first = written(led.where(possible).select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), "pairs")
+    links = _similar(docs, ids, first)
     groups = connected_components(links)
     # Texts that stand apart from their leader's group are compared with all others on their lists.
     leading = groups.select(F.col("id").alias("leader"), F.col("component").alias("lead_group"))
     placed = (lists.join(groups, lists.row == groups.id, "left").join(leading, "leader", "left")
-              .select("signature", "row", "size", F.coalesce("component", "row").alias("group"), F.coalesce("lead_group", "leader").alias("lead_group")))
+              .select("signature", "row", F.coalesce("component", "row").alias("group"), F.coalesce("lead_group", "leader").alias("lead_group"))
+              .join(sizes, F.col("row") == F.col("sized")).drop("sized"))
     apart = placed.where(F.col("group") != F.col("lead_group")).select(
-        "signature", F.col("row").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("b_group"))
-    near = (100 * F.col("size") >= SIMILAR * F.col("b_size")) & (100 * F.col("b_size") >= SIMILAR * F.col("size"))
-    rest = (placed.join(apart, "signature").where((F.col("group") != F.col("b_group")) & near)
+        "signature", F.col("row").alias("b"), F.col("group").alias("b_group"), F.col("size").alias("b_size"), F.col("common").alias("b_common"))
+    rest = (placed.join(apart, "signature").where((F.col("group") != F.col("b_group")) & possible)
             .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
-    rest = written(rest.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "pairs")
-    more = written(_verified(rest, sets), "similar")
+    met = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = _similar(docs, ids, written(rest.join(met, ["a", "b"], "left_anti"), "pairs"))
     groups = connected_components(links.union(more)) if more.limit(1).count() else groups
     copies = copies.join(groups, copies.row == groups.id, "left").select("digest", F.coalesce("component", "row").alias("group"))
     members = described.select("row", "key", "size", "digest").join(copies, "digest", "left").select(
