@@ -28,6 +28,8 @@ SHINGLE = 5
 SIMILAR = 80
 #: A shingle in this share of all texts is frequent. At most (shingles a text) / FREQUENT of them exist.
 FREQUENT = 0.0005
+#: Shingles that a task counts at a time.
+COUNTED = 2_500_000
 #: A text's row number lies below these bits; its rare shingles, counted up to a limit, lie above them.
 ROW_BITS, MOST_RARE = 48, (1 << 15) - 1
 #: Tables of ids up to this size go to every executor; larger ones are joined by shuffling.
@@ -96,11 +98,19 @@ def _frequent(docs: DataFrame) -> np.ndarray:
             n = np.bincount(place, np.concatenate([n for _, n in kept])).astype(np.int64)
             return keys[n >= least], n[n >= least]
 
-        for batch in steps(batches, "text", 16 << 20):
+        def count() -> None:
+            found, n = np.unique(np.concatenate(waiting), return_counts=True)
+            kept.append((found[n > 1], n[n > 1]))
+            waiting.clear()
+
+        waiting: list[np.ndarray] = []
+        for batch in steps(batches, "text"):
             texts += batch.num_rows
-            found, n = np.unique(np.concatenate(shingle_sets(batch.column("text"))), return_counts=True)
-            least = max(2, int(FREQUENT / 4 * batch.num_rows))
-            kept.append((found[n >= least], n[n >= least]))
+            waiting.append(np.concatenate(shingle_sets(batch.column("text"))))
+            if sum(map(len, waiting)) > COUNTED:
+                count()
+        if waiting:
+            count()
         if kept:
             keys, n = often(max(2, int(FREQUENT / 2 * texts)))
             yield pa.RecordBatch.from_pydict({"shingle": np.append(keys, 0), "n": np.append(n, 0), "texts": np.append(np.zeros(len(keys), np.int64), texts)})
