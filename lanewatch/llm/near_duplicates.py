@@ -152,8 +152,39 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(found), len(rare)
 
 
+def _bits(shingles: np.ndarray) -> bytes:
+    """A bitmap of a set, with two to four bits for each shingle."""
+    width = 1 << max(6, (2 * len(shingles)).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(shingles.view(np.uint64) >> np.uint64(20)) & np.uint64(width - 1)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _may_be_similar(x: bytes, y: bytes, n: int, m: int) -> bool:
+    """False if bitmaps prove that sets of ``n`` and ``m`` shingles differ too much.
+
+    A bit that only one of them has stands for at least one shingle that the other lacks.
+    """
+    size = min(len(x), len(y))
+    a, b = (np.bitwise_or.reduce(np.frombuffer(z, np.uint8).reshape(-1, size)) for z in (x, y))
+    most = min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
+    return 100 * most >= SIMILAR * (n + m - most)
+
+
+def _screen(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) that bitmaps don't rule out, stored."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("x", "y", "n", "m")]
+            yield batch.select(["a", "b"]).filter(pa.array([_may_be_similar(*pair) for pair in zip(*columns)], pa.bool_()))
+
+    for side, bits, size in (("a", "x", "n"), ("b", "y", "m")):
+        pairs = pairs.join(described.select(F.col("row").alias(side), F.col("bits").alias(bits), F.col("size").alias(size)), side)
+    return written(pairs.select("a", "b", "x", "y", "n", "m").mapInArrow(keep, "a long, b long"), "pairs")
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """(row, key, mark, size, digest, rare, signatures) of each text, stored."""
+    """(row, key, mark, size, digest, bits, rare, signatures) of each text, stored."""
     shared = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +197,13 @@ def _describe(docs: DataFrame) -> DataFrame:
                 [pa.array([next(numbers) for _ in sets], pa.int64()), batch.column("key"), batch.column("mark"),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                 pa.array([_bits(s) for s in sets], pa.binary()),
                  pa.array([rare for _, rare in found], pa.int64()),
                  pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([f for f, _ in found])))],
-                ["row", "key", "mark", "size", "digest", "rare", "signatures"])
+                ["row", "key", "mark", "size", "digest", "bits", "rare", "signatures"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return written(docs.mapInArrow(describe, f"row long, key {kind}, mark long, size long, digest binary, rare long, "
+    return written(docs.mapInArrow(describe, f"row long, key {kind}, mark long, size long, digest binary, bits binary, rare long, "
                                              "signatures array<long>"), "signatures")
 
 
@@ -235,8 +267,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     ids = described.select("row", "key", "mark")
     led = lists.where("row != leader").join(sizes, F.col("row") == F.col("sized")).join(other, F.col("leader") == F.col("b_sized"))
-    first = written(led.where(possible).select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), "pairs")
-    links = _similar(docs, ids, first)
+    met = written(led.where(possible).select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), "pairs")
+    links = _similar(docs, ids, _screen(met, described))
     groups = connected_components(links)
     # Texts that stand apart from their leader's group are compared with all others on their lists.
     leading = groups.select(F.col("id").alias("leader"), F.col("component").alias("lead_group"))
@@ -247,8 +279,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         "signature", F.col("row").alias("b"), F.col("group").alias("b_group"), F.col("size").alias("b_size"), F.col("common").alias("b_common"))
     rest = (placed.join(apart, "signature").where((F.col("group") != F.col("b_group")) & possible)
             .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
-    met = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _similar(docs, ids, written(rest.join(met, ["a", "b"], "left_anti"), "pairs"))
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = _similar(docs, ids, _screen(rest.join(met, ["a", "b"], "left_anti"), described))
     groups = connected_components(links.union(more)) if more.limit(1).count() else groups
     copies = copies.join(groups, copies.row == groups.id, "left").select("digest", F.coalesce("component", "row").alias("group"))
     members = described.select("row", "key", "size", "digest").join(copies, "digest", "left").select(
