@@ -109,10 +109,12 @@ def phrase_matches(index: DataFrame, probes: DataFrame) -> DataFrame:
     """(row, start, end, items): where a whole window stands in a text."""
     length = F.size("words")
     here = F.slice("around", F.greatest(F.col("before") - F.col("offset") + 1, F.lit(1)), length) == F.col("words")
-    agreed = (_aligned(index, probes).where("start >= 0").groupBy("row", "phrase", "start")
-              .agg(F.count("*").alias("lists"), F.first("n_lists").alias("n_lists"), F.bool_and(here).alias("whole"),
-                   F.first(length).alias("length"), F.first("items").alias("items")))
-    return agreed.where("lists = n_lists and whole").select("row", "start", (F.col("start") + F.col("length")).alias("end"), "items")
+    # The words around a place already rule most starts out, before the lists are brought together.
+    agreed = (_aligned(index, probes).where((F.col("start") >= 0) & here)
+              .select("row", "phrase", "start", "n_lists", length.alias("length")).groupBy("row", "phrase", "start")
+              .agg(F.count("*").alias("lists"), F.max("n_lists").alias("n_lists"), F.max("length").alias("length")))
+    held = F.broadcast(probes.select("phrase", "items").distinct())
+    return agreed.where("lists = n_lists").join(held, "phrase").select("row", "start", (F.col("start") + F.col("length")).alias("end"), "items")
 
 
 def proximity_matches(index: DataFrame, probes: DataFrame, slack: int = WINDOW) -> DataFrame:
