@@ -33,7 +33,9 @@ def select_known_headers(raw: DataFrame, headers: dict[str, str] = RAW_HEADERS)
     absent = [h for h in headers if h not in raw.columns]
     if absent:
         log.warning("absent export headers, ignored: %s", absent)
-    return raw.select([F.col(f"`{h}`").alias(headers[h]) for h in present]), absent
+    # By position, as headers that differ only in case would be ambiguous by name.
+    numbered = raw.toDF(*[f"_{i}" for i in range(len(raw.columns))])
+    return numbered.select([F.col(f"_{raw.columns.index(h)}").alias(headers[h]) for h in present]), absent
 
 
 def rename_known_headers(df: DataFrame, headers: dict[str, str] = RAW_HEADERS) -> DataFrame:

@@ -21,6 +21,7 @@ from lanewatch.operators.forest import Forest, NODE_SCHEMA, fit_forest, forest_n
 from lanewatch.plans.common import DEFAULT_RUN_TS, warehouse_over
 from lanewatch.schemas import ANOMALY_FEATURES, DETECTIONS, RISK_TIERS
 from lanewatch.session import run_dir
+from lanewatch.sources.csv import path_exists
 from lanewatch.sources.tables import read_table
 from lanewatch.sources.warehouse import Warehouse
 
@@ -125,6 +126,14 @@ def load_model(spark: SparkSession, path: str) -> tuple[Forest, dict, float | No
     return forest, {k: tuple(v) for k, v in p["stats"].items()}, p["offset"]
 
 
+def kept_model(spark: SparkSession, path: str, orders: DataFrame, seed: int = 42) -> tuple[Forest, dict, float | None]:
+    """The model at ``path``; fitted on ``orders`` and saved there if there is none yet."""
+    if not path_exists(spark, f"{path}/params/_SUCCESS"):
+        d = detect(orders, seed=seed)
+        save_model(spark, path, d.forest, d.stats, d.offset)
+    return load_model(spark, path)
+
+
 def score_against_model(orders: DataFrame, forest: Forest, stats: dict, offset: float) -> DataFrame:
     """Flag and tier new orders with a kept forest, scaler and threshold (no refit)."""
     features = A.fill_features(A.scan_features(orders))
@@ -206,9 +215,7 @@ def score_orders_with_saved_forest(spark: SparkSession, data_dir: str, model_dir
     from lanewatch.operators.conform import conform_orders
     from lanewatch.plans.preprocess import preprocess
     model_dir = model_dir or run_dir(spark, "forest_model")
-    d = detect(_store(spark, data_dir), seed=seed)
-    save_model(spark, model_dir, d.forest, d.stats, d.offset)
-    forest, stats, offset = load_model(spark, model_dir)
+    forest, stats, offset = kept_model(spark, model_dir, _store(spark, data_dir), seed)
     batch = conform_orders(preprocess(read_table(spark, data_dir, "order_lines")).orders)
     return score_against_model(batch, forest, stats, offset).select(
         "order_id", "raw_score", "score", "is_anomaly", "risk_level")

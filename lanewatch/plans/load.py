@@ -65,7 +65,7 @@ def load_cleaned(wh: Warehouse, clean_dir: str, run_ts: dt.datetime = DEFAULT_RU
     new_lanes = spark.read.parquet(staged_lanes["path"])
     staged_orders = wh.stage("order_store", merge_orders(wh.read("order_store"), orders_src, run_ts))
     new_orders = spark.read.parquet(staged_orders["path"])
-    constraints.assert_no_violations(constraints.store_violations(new_lanes, new_orders, None))
+    constraints.assert_no_violations(constraints.store_violations(new_lanes, new_orders, wh.read("detections")))
     wh.publish({"lane_scores": staged_lanes, "order_store": staged_orders}, expected_version=base)
     counts = {r.table_name: r.row_count for r in constraints.table_row_counts(
         {n: wh.read(n) for n in STORED_TABLES}).collect()}

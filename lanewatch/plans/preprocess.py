@@ -215,14 +215,16 @@ def read_bookmark(spark: SparkSession, state_dir: str) -> dt.datetime | None:
     path = f"{state_dir}/bookmark"
     if not path_exists(spark, path):
         return None
-    row = spark.read.json(path).first()
-    return dt.datetime.fromisoformat(row["next_since"]) if row and row["next_since"] else None
+    found = [dt.datetime.fromisoformat(r.next_since)
+             for r in spark.read.schema("next_since string").json(path).dropna().distinct().collect()]
+    return max(found, default=None)
 
 
 def write_bookmark(spark: SparkSession, state_dir: str, next_since: dt.datetime | None) -> None:
+    """Add a bookmark beside the earlier ones, which stay in force if this write stops."""
     value = next_since.isoformat() if next_since else None
     (spark.createDataFrame([(value,)], "next_since string").coalesce(1)
-     .write.mode("overwrite").json(f"{state_dir}/bookmark"))
+     .write.mode("append").json(f"{state_dir}/bookmark"))
 
 
 def preprocess_new_exports(spark: SparkSession, data_dir: str, since_ts: dt.datetime | None = None,

@@ -13,17 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lanewatch.functions.casting import cut_text, lenient_integer
 from lanewatch.functions.dates import parse_timestamp
 from lanewatch.functions.nulls import null_tokens, present_number
 from lanewatch.operators import anomaly as A, cleaning
-from lanewatch.schemas import LANE, ORDER_LINES
+from lanewatch.schemas import LANE, ORDER_LINES, ORDER_STORE, STORED_TABLES
 from lanewatch.session import run_dir
-from lanewatch.sources.tables import read_table
+from lanewatch.sources.tables import read_table, table_path
 from lanewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,8 +32,15 @@ MONTH_GRACE_DAYS = 30
 
 def order_line_stream(spark: SparkSession, folder: str, table: str = "order_lines",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines arriving as Parquet files named ``<table>*.parquet`` in a folder."""
-    reader = spark.readStream.schema(ORDER_LINES).option("pathGlobFilter", f"{table}*.parquet")
+    """Order lines arriving as Parquet files: the part files of the folder ``<table>.parquet``
+    if there is one, else files named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(ORDER_LINES)
+    parts = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+    fs = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(parts) and fs.getFileStatus(parts).isDirectory():
+        folder = table_path(folder, table)
+    else:
+        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -107,56 +112,56 @@ def stream_late_export_audit(spark: SparkSession, data_dir: str, work_dir: str |
 
 # -- monthly late rate with closing months -------------------------------------
 
-MONTH_OUT = "order_year int, order_month int, lines long, late_lines long, late_rate double"
-MONTH_STATE = "lines long, late_lines long"
+def month_close(grace_days: int = MONTH_GRACE_DAYS) -> Column:
+    """When the month of ``order_year`` and ``order_month`` closes."""
+    start = F.make_timestamp(F.col("order_year"), F.col("order_month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.add_months(start, 1).cast("timestamp") + F.expr(f"INTERVAL {grace_days} DAYS")
 
 
-def _month_close(year: int, month: int, grace_days: int) -> pd.Timestamp:
-    start = pd.Timestamp(year=year, month=month, day=1, tz="UTC")
-    return start + pd.DateOffset(months=1) + pd.Timedelta(days=grace_days)
+def month_totals(clean: DataFrame, grace_days: int = MONTH_GRACE_DAYS) -> DataFrame:
+    """Lines and late lines per order month, of lines exported before the month closes."""
+    return (clean.where(F.col("extracted_at") < month_close(grace_days)).groupBy("order_year", "order_month")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("is_delayed").cast("bigint").alias("late_lines")))
 
 
-def monthly_late_rate(clean: DataFrame, grace_days: int = MONTH_GRACE_DAYS, delay: str = "0 seconds") -> DataFrame:
-    """Lines per order month, counted only if exported before the month closes.
+def run_monthly_late_rate(lines: DataFrame, wh: Warehouse, checkpoint: str, grace_days: int = MONTH_GRACE_DAYS) -> DataFrame:
+    """Publish each month's late rate once the export clock passes its close, and all months at the end.
 
-    A month closes ``grace_days`` after it ends. State per month is kept until
-    the watermark on ``extracted_at`` passes the close, then the month's row is
-    emitted once and its state dropped. Lines exported after the close are
-    ignored, so the result does not depend on batching.
+    Each micro-batch adds its sums to the totals and stores its id with them, so a
+    replayed batch is not added twice. Lines of a closed month that arrive later but
+    were exported in time correct it.
     """
-    month_start = F.make_timestamp(F.col("order_year"), F.col("order_month"), F.lit(1), F.lit(0), F.lit(0),
-                                   F.lit(0), F.lit("UTC"))
-    close = F.add_months(month_start, 1).cast("timestamp") + F.expr(f"INTERVAL {grace_days} DAYS")
-    # The watermark follows every line's export time, counted or not, so a
-    # month closes when the export clock passes its close.
-    counted = (clean.withWatermark("extracted_at", delay).where(F.col("extracted_at") < close)
-               .select("order_year", "order_month", "is_delayed", "extracted_at"))
-
-    def per_month(key, batches, state):
-        year, month = int(key[0]), int(key[1])
-        if state.hasTimedOut:
-            lines, late = state.get
-            state.remove()
-            yield pd.DataFrame({"order_year": [year], "order_month": [month], "lines": [lines],
-                                "late_lines": [late], "late_rate": [late * 100.0 / lines]})
-            return
-        lines, late = state.get if state.exists else (0, 0)
-        for b in batches:
-            lines += len(b)
-            late += int(b["is_delayed"].sum())
-        state.update((lines, late))
-        state.setTimeoutTimestamp(int(_month_close(year, month, grace_days).value // 1_000_000))
-
-    return (counted.groupBy("order_year", "order_month")
-            .applyInPandasWithState(per_month, MONTH_OUT, MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    def rates(totals: DataFrame) -> DataFrame:
+        return totals.select("order_year", "order_month", "lines", "late_lines",
+                             (F.col("late_lines") * 100.0 / F.col("lines")).alias("late_rate"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_each_line(batch)
+        clock = batch.agg(F.max("extracted_at")).first()[0]
+        totals = month_totals(clean, grace_days)
+        if wh.exists("month_totals"):
+            old = wh.read("month_totals")
+            last, earlier = old.agg(F.max("batch_id"), F.max("clock")).first()
+            if last is not None and last >= batch_id:
+                return
+            clock = max((c for c in (clock, earlier) if c), default=None)
+            totals = totals.unionByName(old.drop("batch_id", "clock")).groupBy("order_year", "order_month").agg(
+                F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+        staged = wh.stage("month_totals", totals.withColumns(
+            {"batch_id": F.lit(batch_id).cast("bigint"), "clock": F.lit(clock).cast("timestamp")}))
+        closed = wh.spark.read.parquet(staged["path"]).where(month_close(grace_days) <= F.col("clock"))
+        wh.publish({"month_totals": staged, "monthly_late_rate": wh.stage("monthly_late_rate", rates(closed))})
+
+    _run(lines.writeStream.foreachBatch(add), checkpoint)
+    if wh.exists("month_totals"):
+        wh.publish({"monthly_late_rate": wh.stage("monthly_late_rate", rates(wh.read("month_totals")))})
+    return wh.read("monthly_late_rate")
 
 
 def stream_monthly_late_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or run_dir(spark, "stream_monthly_late_rate")
-    out = f"{work_dir}/months"
-    stream = monthly_late_rate(clean_each_line(order_line_stream(spark, data_dir)))
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), f"{work_dir}/checkpoint")
-    return spark.read.parquet(out)
+    return run_monthly_late_rate(order_line_stream(spark, data_dir), Warehouse(spark, f"{work_dir}/warehouse"),
+                                 f"{work_dir}/checkpoint")
 
 
 # -- delivery status merge -------------------------------------------------------
@@ -196,54 +201,73 @@ def apply_news(store: DataFrame, news: DataFrame) -> DataFrame:
 
 
 def run_order_status_upsert(lines: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
-    """Merge each micro-batch's news into the warehouse's news table, then apply it to the stored orders.
+    """Merge delivery news into the stored orders, the latest export winning.
 
-    The news table keeps one row per order, the latest export, so replaying a
-    batch changes nothing. Each batch publishes the news table; the stored
-    orders are rewritten once, when the stream has caught up.
+    Each micro-batch adds its latest news per order as a new part of the news
+    table, so batches cost what they hold. The stored orders take the four delivery
+    columns once the stream has caught up. Only the latest news of an order counts,
+    so a replayed batch or a restart changes nothing. Returns every order that is
+    stored or has news.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_news(delivery_news(batch))
-        merged = latest_news(wh.read("status_news").unionByName(fresh)) if wh.exists("status_news") else fresh
-        wh.publish({"status_news": wh.stage("status_news", merged)})
+    def add(batch: DataFrame, batch_id: int) -> None:
+        wh.publish({"status_news": wh.stage_append("status_news", latest_news(delivery_news(batch)))})
 
-    _run(lines.writeStream.foreachBatch(merge), checkpoint)
-    news = wh.read("status_news") if wh.exists("status_news") else None
+    _run(lines.writeStream.foreachBatch(add), checkpoint)
     store = wh.read("order_store")
-    if news is None:
+    if not wh.exists("status_news"):
         return store.select("order_id", *NEWS_COLUMNS[3:])
-    updated = apply_news(store, news)
-    wh.publish({"order_store_status": wh.stage("order_store_status", updated)})
-    return wh.read("order_store_status")
+    news = latest_news(wh.read("status_news"))
+    fresh = news.select("order_id", F.struct(*NEWS_COLUMNS[3:]).alias("_news"))
+    merged = store.join(fresh, "order_id", "left").select(*[
+        F.when(F.col("_news").isNotNull(), F.col(f"_news.{c}")).otherwise(F.col(c)).alias(c)
+        if c in NEWS_COLUMNS[3:] else F.col(c) for c in store.columns])
+    wh.publish({"order_store": wh.stage("order_store", merged), "status_news": wh.stage("status_news", news)})
+    return apply_news(wh.read("order_store"), wh.read("status_news"))
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    from lanewatch.plans.common import warehouse_over
+    """Merge the streamed lines into a warehouse in ``work_dir`` that starts with the folder's stored orders."""
     work_dir = work_dir or run_dir(spark, "stream_status_upsert")
-    wh = warehouse_over(spark, data_dir, "stream_status_store", tables=("order_store",))
+    wh = kept_warehouse(spark, data_dir, work_dir, ("order_store",))
     return run_order_status_upsert(order_line_stream(spark, data_dir), wh, f"{work_dir}/checkpoint")
 
 
+def kept_warehouse(spark: SparkSession, data_dir: str, work_dir: str, tables: tuple[str, ...]) -> Warehouse:
+    """The warehouse beside a stream's checkpoint; on the first run it adopts the folder's tables."""
+    wh = Warehouse(spark, f"{work_dir}/warehouse")
+    if not wh.version():
+        wh.publish({name: wh.adopt(name, table_path(data_dir, name)) for name in tables})
+    return wh
+
+
 # -- scoring new orders --------------------------------------------------------------
 
 def run_score_new_orders(lines: DataFrame, wh: Warehouse, forest, stats, offset, checkpoint: str,
                          run_ts: dt.datetime) -> DataFrame:
-    """Score each micro-batch's new orders with a kept forest; append flagged ones to detections."""
-    from lanewatch.operators.conform import conform_orders
-    from lanewatch.operators.lanes import attach_lane_id
+    """Score each micro-batch's new orders with a kept forest; append flagged ones to detections.
+
+    New orders are stored in the same publication, so each is scored once, however
+    often its lines or a batch come again, and no detection lacks its order.
+    """
+    from lanewatch.operators.conform import conform_lanes, conform_orders
+    from lanewatch.operators.lanes import attach_lane_id, lane_scorecard
     from lanewatch.operators.orders import first_line_per_order, project_orders
+    from lanewatch.operators.upsert import upsert_lanes_by_label
     from lanewatch.plans.detect import detection_rows, score_against_model
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_each_line(batch)
-        known = wh.read("order_store").select("order_id")
-        firsts = first_line_per_order(clean).join(known, "order_id", "left_anti")
-        lanes = wh.read("lane_scores").select("supplier_id", *LANE)
-        orders = conform_orders(project_orders(attach_lane_id(firsts, lanes)))
-        flagged = score_against_model(orders, forest, stats, offset)
+        clean = clean_each_line(batch).join(wh.read("order_store").select("order_id"), "order_id", "left_anti")
+        stored = wh.read("lane_scores")
+        unknown = lane_scorecard(clean).join(stored.select(*LANE), LANE, "left_anti")
+        lanes = wh.stage("lane_scores", upsert_lanes_by_label(stored, conform_lanes(unknown), run_ts))
+        ids = wh.spark.read.parquet(lanes["path"]).select("supplier_id", *LANE)
+        orders = conform_orders(project_orders(attach_lane_id(first_line_per_order(clean), ids)))
+        orders = orders.withColumn("created_at", F.lit(run_ts).cast("timestamp")).select(*[f.name for f in ORDER_STORE])
+        part = wh.stage("order_store", orders)
+        flagged = score_against_model(wh.spark.read.parquet(part["path"]), forest, stats, offset)
         start = wh.read("detections").agg(F.coalesce(F.max("result_id"), F.lit(0))).first()[0]
-        rows = detection_rows(flagged, start, run_ts)
-        wh.publish({"detections": wh.stage_append("detections", rows)})
+        wh.publish({"lane_scores": lanes, "order_store": wh.appended("order_store", part),
+                    "detections": wh.stage_append("detections", detection_rows(flagged, start, run_ts))})
 
     _run(lines.writeStream.foreachBatch(score), checkpoint)
     return wh.read("detections")
@@ -251,13 +275,13 @@ def run_score_new_orders(lines: DataFrame, wh: Warehouse, forest, stats, offset,
 
 def stream_score_new_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             seed: int = 42) -> DataFrame:
-    """Fit once on the stored orders, then score streamed orders not yet stored; returns the new detections."""
-    from lanewatch.plans.common import DEFAULT_RUN_TS, warehouse_over
-    from lanewatch.plans.detect import detect
+    """Score streamed orders that are not stored yet by the forest kept in ``work_dir``; returns the new detections."""
+    from lanewatch.plans.common import DEFAULT_RUN_TS
+    from lanewatch.plans.detect import kept_model
     work_dir = work_dir or run_dir(spark, "stream_score")
-    wh = warehouse_over(spark, data_dir, "stream_score_store")
-    before = wh.read("detections").agg(F.coalesce(F.max("result_id"), F.lit(0))).first()[0]
-    d = detect(wh.read("order_store"), seed=seed)
-    out = run_score_new_orders(order_line_stream(spark, data_dir), wh, d.forest, d.stats, d.offset,
+    wh = kept_warehouse(spark, data_dir, work_dir, tuple(STORED_TABLES))
+    before = read_table(spark, data_dir, "detections").agg(F.coalesce(F.max("result_id"), F.lit(0))).first()[0]
+    forest, stats, offset = kept_model(spark, f"{work_dir}/model", read_table(spark, data_dir, "order_store"), seed)
+    out = run_score_new_orders(order_line_stream(spark, data_dir), wh, forest, stats, offset,
                                f"{work_dir}/checkpoint", DEFAULT_RUN_TS)
     return out.where(F.col("result_id") > F.lit(before))

@@ -1,5 +1,7 @@
 """Reports against SQL, and streams against the same computation over the whole table."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,19 +49,54 @@ def test_stream_lane_scores_equal_batch(spark, data_root, tmp_dir):
     assert sorted(again.collect()) == sorted(want.collect())
 
 
-def test_stream_monthly_rate_equals_batch(spark, data_root, tmp_dir):
-    lines = read_table(spark, f"{data_root}/sf0.001", "order_lines")
-    got = streaming.stream_monthly_late_rate(spark, f"{data_root}/sf0.001", work_dir=tmp_dir)
-    clean = streaming.clean_each_line(lines)
-    close = F.add_months(F.make_timestamp("order_year", "order_month", F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-                                          F.lit("UTC")), 1).cast("timestamp") + F.expr("INTERVAL 30 DAYS")
-    latest = lines.agg(F.max("extracted_at")).first()[0]
-    want = (clean.where(F.col("extracted_at") < close).where(close <= F.lit(latest))
-            .groupBy("order_year", "order_month")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("is_delayed").alias("late_lines")))
-    got_map = {(r.order_year, r.order_month): (r.lines, r.late_lines) for r in got.collect()}
-    want_map = {(r.order_year, r.order_month): (r.lines, r.late_lines) for r in want.collect()}
-    assert got_map == want_map
+def order_lines_as_folder(data_root, folder, tmp_dir):
+    """A data folder whose order_lines.parquet is a folder of four parts, in mixed order."""
+    import os
+    import shutil
+    source = f"{data_root}/{folder}"
+    data = f"{tmp_dir}/data"
+    os.makedirs(f"{data}/order_lines.parquet")
+    for name in ("order_store", "lane_scores", "detections"):
+        shutil.copy(f"{source}/{name}.parquet", data)
+    table = pq.read_table(f"{source}/order_lines.parquet")
+    for i in range(4):
+        mask = pc.equal(pc.bit_wise_and(table["file_row"], 3), i)
+        pq.write_table(table.filter(mask), f"{data}/order_lines.parquet/part-{i}.parquet")
+    return data
+
+
+def test_monthly_rate_does_not_depend_on_batches(spark, data_root, tmp_dir):
+    from lanewatch.sources.warehouse import Warehouse
+    data = order_lines_as_folder(data_root, "sf0.001", tmp_dir)
+    lines = read_table(spark, data, "order_lines")
+    want = {tuple(r) for r in streaming.month_totals(streaming.clean_each_line(lines)).collect()}
+    whole = streaming.stream_monthly_late_rate(spark, f"{data_root}/sf0.001", f"{tmp_dir}/one")
+    parts = streaming.run_monthly_late_rate(streaming.order_line_stream(spark, data, max_files_per_trigger=1),
+                                            Warehouse(spark, f"{tmp_dir}/four/wh"), f"{tmp_dir}/four/cp")
+    for got in (whole, parts):
+        assert {(r.order_year, r.order_month, r.lines, r.late_lines) for r in got.collect()} == want
+
+
+def test_status_merge_survives_a_restart(spark, data_root, tmp_dir):
+    data = order_lines_as_folder(data_root, "sf0.001", tmp_dir)
+    once = sorted(streaming.stream_order_status_upsert(spark, data, f"{tmp_dir}/a").collect())
+    again = sorted(streaming.stream_order_status_upsert(spark, data, f"{tmp_dir}/a").collect())
+    whole = sorted(streaming.stream_order_status_upsert(spark, f"{data_root}/sf0.001", f"{tmp_dir}/b").collect())
+    assert once == again == whole
+
+
+def test_new_orders_are_scored_once_and_stored(spark, data_root, tmp_dir):
+    from lanewatch.operators.constraints import store_violations
+    from lanewatch.plans.common import DEFAULT_RUN_TS
+    from lanewatch.plans.detect import kept_model
+    data = order_lines_as_folder(data_root, "sf0.001", tmp_dir)
+    model = kept_model(spark, f"{tmp_dir}/model", read_table(spark, data, "order_store"))
+    wh = streaming.kept_warehouse(spark, data, tmp_dir, ("order_store", "lane_scores", "detections"))
+    old = wh.read("detections").count()
+    stream = streaming.order_line_stream(spark, data, max_files_per_trigger=1)
+    out = streaming.run_score_new_orders(stream, wh, *model, f"{tmp_dir}/cp", DEFAULT_RUN_TS)
+    assert out.count() > old and out.count() == out.select("order_id").distinct().count()
+    assert store_violations(wh.read("lane_scores"), wh.read("order_store"), out).count() == 0
 
 
 def test_late_export_audit_equals_batch(spark, data_root, tmp_dir):
