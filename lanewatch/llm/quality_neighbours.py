@@ -110,20 +110,18 @@ class NeighbourVote:
         return np.clip(out, 0, 1)
 
 
-def learn_quality(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                   most: int = LABELLED) -> NeighbourVote | None:
-    """Learn from at most ``most`` rows with a label of 0 or 1; None if there is none."""
-    rows = (labelled.where(F.col(label).isin(0, 1)).select(F.xxhash64(key).alias("turn"), F.col(key).alias("key"),
-                                                           F.col(text).alias("text"), F.col(label).cast("int").alias("label")))
-
+    """Learn from the texts of at most ``most`` rows of ``labels`` with a label of 0 or 1; None if there is none."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([r.tobytes() for r in text_features(batch.column("text"))], pa.binary())],
                 ["label", "features"])
 
-    chosen = rows.select("turn", "key").orderBy("turn", "key").limit(most).withColumnsRenamed({"turn": "t", "key": "k"})
-    chosen = rows.join(F.broadcast(chosen), (F.col("turn") == F.col("t")) & F.col("key").eqNullSafe(F.col("k")), "left_semi")
+    marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("k"), F.col(label).cast("int").alias("label"))
+    chosen = F.broadcast(marked.orderBy(F.xxhash64("k"), "k", "label").limit(most))
+    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, F.col("key") == F.col("k"))
     found = chosen.select("text", "label").mapInArrow(describe, "label int, features binary").toArrow()
     if not found.num_rows:
         return None

@@ -28,8 +28,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels of four folds in five."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality"), "doc_id")
-    scores = quality_neighbours.score_quality(docs, quality_neighbours.learn_quality(labelled))
+    labels = table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    scores = quality_neighbours.score_quality(docs, quality_neighbours.learn_quality(docs, labels))
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
