@@ -38,11 +38,6 @@ def select_known_headers(raw: DataFrame, headers: dict[str, str] = RAW_HEADERS)
     return numbered.select([F.col(f"_{raw.columns.index(h)}").alias(headers[h]) for h in present]), absent
 
 
-def rename_known_headers(df: DataFrame, headers: dict[str, str] = RAW_HEADERS) -> DataFrame:
-    """Rename the export headers that exist; other columns are left as they are."""
-    return df.withColumnsRenamed({h: c for h, c in headers.items() if h in df.columns})
-
-
 def missing_critical(df: DataFrame, columns=CRITICAL_COLUMNS) -> Column:
     """True where any critical field that the frame has is missing."""
     tests = [is_missing(df, c) for c in columns if c in df.columns]

@@ -1,8 +1,8 @@
 """Shipping lanes: the scorecard, lane ids and views over lanes and time.
 
 A lane is (market, order_region, shipping_mode), compared exactly. The
-scorecard is small (one row per lane), so it is the side that is broadcast,
-after its size has been counted.
+scorecard has one row per lane. It is stored before it is joined, so that Spark
+knows its size in bytes and broadcasts it only when it is small.
 """
 
 from __future__ import annotations
@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lanewatch.functions.casting import cut_text
 from lanewatch.functions.rounding import round_scaled_half_even
 from lanewatch.schemas import LANE, LANE_TEXT_LIMITS
-
-# Lane tables larger than this are joined by shuffle instead of broadcast.
-BROADCAST_LANE_LIMIT = 2_000_000
+from lanewatch.session import run_dir
 
 
 def lane_metrics(clean: DataFrame) -> DataFrame:
@@ -50,14 +48,12 @@ def lane_scorecard(clean: DataFrame) -> DataFrame:
                                         "late_rate", "avg_quantity")
 
 
-def sized_lanes(lanes: DataFrame, limit: int = BROADCAST_LANE_LIMIT) -> tuple[DataFrame, int]:
-    """Materialise a lane table in the checkpoint folder and hint a broadcast if it is small.
-
-    Returns the table (hinted or not) and its row count.
-    """
-    kept = lanes.checkpoint(eager=True)
-    n = kept.count()
-    return (F.broadcast(kept) if n <= limit else kept), n
+def sized_lanes(lanes: DataFrame) -> tuple[DataFrame, int]:
+    """Store a lane table in the shared folder; returns the stored table and its row count."""
+    path = run_dir(lanes.sparkSession, "lanes")
+    lanes.write.parquet(path)
+    kept = lanes.sparkSession.read.schema(lanes.schema).parquet(path)
+    return kept, kept.count()
 
 
 def attach_lane_id(lines: DataFrame, lanes: DataFrame) -> DataFrame:

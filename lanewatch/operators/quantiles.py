@@ -5,14 +5,16 @@ aggregation buffer, which breaks on high-cardinality columns at scale. Here a
 mergeable ``approx_percentile`` sketch brackets the wanted ranks, a counting
 pass places the bracket, and the bracket is narrowed the same way until it is
 small enough to sort. Each pass is a distributed aggregation; only a bounded
-bracket of values is ever ordered.
+bracket of values is ever ordered. Where a sketch misses or does not narrow any
+further, the value is found by counts alone.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lanewatch.functions.nulls import present_number
 
@@ -75,8 +77,7 @@ def exact_quantiles(df: DataFrame, specs: dict[str, list[float]], accuracy: int
         for t in pending:
             covered = t["below"] <= t["ranks"][0] and t["below"] + t["inside"] > t["ranks"][-1]
             if not covered:
-                t["lo"], t["hi"] = -math.inf, math.inf
-                retry.append(t)
+                result[(t["col"], t["p"])] = _by_counts(df, vals[t["col"]], t, -math.inf, math.inf)
             elif t["lo"] == t["hi"]:
                 result[(t["col"], t["p"])] = float(t["lo"])
             elif t["inside"] <= max_bracket:
@@ -90,14 +91,14 @@ def exact_quantiles(df: DataFrame, specs: dict[str, list[float]], accuracy: int
             else:
                 # Narrow: sketch the values inside the bracket only.
                 v = vals[t["col"]]
-                inside = v.between(F.lit(t["lo"]), F.lit(t["hi"])) if math.isfinite(t["lo"]) else v
+                inside = v.between(F.lit(t["lo"]), F.lit(t["hi"]))
                 r0 = (t["ranks"][0] - t["below"]) / max(1, t["inside"] - 1)
                 r1 = (t["ranks"][-1] - t["below"]) / max(1, t["inside"] - 1)
                 lo, hi = df.agg(F.percentile_approx(F.when(inside, v),
                                                     [max(0.0, r0 - eps), min(1.0, r1 + eps)],
                                                     accuracy)).first()[0]
                 if (lo, hi) == (t["lo"], t["hi"]):
-                    result[(t["col"], t["p"])] = _from_value_counts(df, v, inside, t, max_bracket)
+                    result[(t["col"], t["p"])] = _by_counts(df, v, t, lo, hi)
                     continue
                 t["lo"], t["hi"] = lo, hi
                 retry.append(t)
@@ -105,20 +106,22 @@ def exact_quantiles(df: DataFrame, specs: dict[str, list[float]], accuracy: int
     return result
 
 
-def _from_value_counts(df, v, inside, t, max_bracket):
-    """Ranks read from the distinct values of a bracket that will not narrow."""
-    counts = (df.select(v.alias("v")).where(inside).groupBy("v").count()
-              .orderBy("v").limit(max_bracket + 1).collect())
-    if len(counts) > max_bracket:
-        raise RuntimeError("quantile bracket holds too many distinct values to order")
-    got, seen = {}, t["below"]
-    for r in counts:
-        for rank in t["ranks"]:
-            if seen <= rank < seen + r["count"]:
-                got[rank] = r["v"]
-        seen += r["count"]
-    return _interpolate(got, t["pos"])
+def _by_counts(df, v, t, low: float, high: float) -> float:
+    return _interpolate({rank: value_at_rank(df, v, rank, low, high) for rank in t["ranks"]}, t["pos"])
+
 
+def value_at_rank(df: DataFrame, v: Column, rank: int, low: float = -math.inf, high: float = math.inf) -> float:
+    """The value with ``rank`` values before it in order, which lies in [low, high].
 
-def exact_median(df: DataFrame, column: str) -> float | None:
-    return exact_quantiles(df, {column: [0.5]})[(column, 0.5)]
+    Halves the range until one value is left. Each pass moves a bound to a value that occurs.
+    """
+    while low < high:
+        middle = 0.0 if math.isinf(low) and math.isinf(high) else min(low / 2 + high / 2, sys.float_info.max)
+        middle = middle if low <= middle < high else low
+        n, below, above = df.agg(F.count_if(v <= F.lit(middle)), F.max(F.when(v <= F.lit(middle), v)),
+                                 F.min(F.when(v > F.lit(middle), v))).first()
+        if n > rank:
+            high = below
+        else:
+            low = above
+    return low

@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -224,10 +225,9 @@ def score_orders_with_saved_forest(spark: SparkSession, data_dir: str, model_dir
 def detection_run_stability(spark: SparkSession, data_dir: str, seeds=(42, 7, 2024)) -> DataFrame:
     """Pairwise agreement (Jaccard) of the flagged order sets of forests with different seeds."""
     orders = _store(spark, data_dir)
-    flags = None
-    for s in seeds:
-        f = detect(orders, seed=s).scored.select("order_id", F.col("is_anomaly").alias(f"f{s}"))
-        flags = f if flags is None else flags.join(f, "order_id")
+    flagged = [detect(orders, seed=s).scored.where("is_anomaly = 1").select("order_id", F.lit(s).alias("seed")) for s in seeds]
+    flags = reduce(DataFrame.union, flagged).groupBy("order_id").agg(
+        *[F.max((F.col("seed") == s).cast("int")).alias(f"f{s}") for s in seeds])
     aggs = []
     for s in seeds:
         aggs.append(F.sum(f"f{s}").alias(f"n{s}"))

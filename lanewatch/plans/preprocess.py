@@ -2,9 +2,9 @@
 
 Plan shape: one scan of the lines feeds a median aggregate (exact, see
 ``operators.quantiles``), a shuffle by lane for the scorecard, and a shuffle by
-order id for the first line of each order. The scorecard is checkpointed and
-counted, then broadcast onto the orders, so the order rows are never shuffled
-for the lane join.
+order id for the first line of each order. The scorecard is stored, so that Spark
+knows its size and broadcasts it onto the orders when it is small. Jobs that need
+neither medians nor lane ids skip both.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lanewatch.functions.nulls import is_missing, present_number
 from lanewatch.operators import cleaning, lanes as lane_ops, orders as order_ops
@@ -40,8 +40,7 @@ class Preprocessed:
 def preprocess(raw: DataFrame, medians: dict | None = None) -> Preprocessed:
     """Clean lines, the numbered lane scorecard and the cleaned orders.
 
-    Eager steps: the medians and the scorecard (checkpointed, then counted so
-    that its broadcast is bounded). The orders stay a lazy plan.
+    Eager steps: the medians and the scorecard, which is stored. The orders stay a lazy plan.
     """
     clean = cleaning.clean_order_lines(raw, medians)
     lanes, n = lane_ops.sized_lanes(lane_ops.lane_scorecard(clean.lines))
@@ -57,15 +56,14 @@ def run_preprocess(raw: DataFrame, out_dir: str, bom: bool = True) -> dict:
     orders, lanes, late percentage and mean delay.
     """
     spark = raw.sparkSession
-    seen = Observation("rejected_lines")
-    observed = raw.observe(seen, *cleaning.rejection_counts(raw))
-    result = preprocess(observed)
+    rejected = raw.agg(*cleaning.rejection_counts(raw)).first().asDict()
+    result = preprocess(raw)
     write_clean_csv(result.lanes, f"{out_dir}/{LANES_OUTPUT}", bom=bom)
     write_clean_csv(result.orders, f"{out_dir}/{ORDERS_OUTPUT}", bom=bom)
     orders = read_clean_csv(spark, f"{out_dir}/{ORDERS_OUTPUT}", CLEAN_ORDERS)
     lanes = read_clean_csv(spark, f"{out_dir}/{LANES_OUTPUT}", CLEAN_LANES)
     summary = order_ops.order_summary(orders, lanes).first().asDict()
-    report = {**seen.get, "medians": result.medians, **summary, "output": out_dir}
+    report = {**rejected, "medians": result.medians, **summary, "output": out_dir}
     log.info("preprocess: %s", report)
     return report
 
@@ -108,6 +106,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_order_lines(_lines(spark, data_dir)).lines
 
 
+def _unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines whose numeric gaps stay open, for jobs that don't read those columns."""
+    return cleaning.clean_order_lines(_lines(spark, data_dir), medians={}).lines
+
+
 def derive_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(spark, data_dir).select(
         "line_id", "file_row", "order_id", "delay_days", "is_delayed", "order_year", "order_month", "quantity")
@@ -118,7 +121,7 @@ def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_line_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.first_line_per_order(_clean(spark, data_dir)).select("order_id", "line_id", "file_row")
+    return order_ops.first_line_per_order(_unfilled(spark, data_dir)).select("order_id", "line_id", "file_row")
 
 
 def attach_lane_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +150,13 @@ def preprocess_order_lines(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def preprocess_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = preprocess(_lines(spark, data_dir))
-    return order_ops.order_summary(p.orders, p.lanes)
+    clean = _unfilled(spark, data_dir)
+    return order_ops.order_summary(order_ops.first_line_per_order(clean), clean.select(*LANE).distinct())
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preprocess(_lines(spark, data_dir)).orders
+    """The first clean line of each order, without medians and lane ids."""
+    return order_ops.first_line_per_order(_unfilled(spark, data_dir))
 
 
 def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +178,15 @@ def lane_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_date_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_ops.ship_date_inconsistencies(order_ops.first_line_per_order(_clean(spark, data_dir)))
+    return order_ops.ship_date_inconsistencies(_orders(spark, data_dir))
 
 
 def approx_orders_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lane_ops.distinct_orders_per_lane(_clean(spark, data_dir))
+    return lane_ops.distinct_orders_per_lane(_unfilled(spark, data_dir))
 
 
 def approx_lane_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lane_ops.lane_delay_quantiles(_clean(spark, data_dir))
+    return lane_ops.lane_delay_quantiles(_unfilled(spark, data_dir))
 
 
 def approx_line_medians(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -227,15 +231,19 @@ def write_bookmark(spark: SparkSession, state_dir: str, next_since: dt.datetime
      .write.mode("append").json(f"{state_dir}/bookmark"))
 
 
-def preprocess_new_exports(spark: SparkSession, data_dir: str, since_ts: dt.datetime | None = None,
-                           state_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Preprocess only lines exported after ``since_ts`` (or the stored bookmark).
+def preprocess_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first incremental run: with a new bookmark folder, every line is new."""
+    return preprocess_exports_since(spark, data_dir, run_dir(spark, "new_exports_state"))
+
+
+def preprocess_exports_since(spark: SparkSession, data_dir: str, state_dir: str, since_ts: dt.datetime | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Preprocess only lines exported after ``since_ts`` (or the bookmark in ``state_dir``).
 
     Medians, lanes and ids are taken over that subset alone. The outputs are
     written before the bookmark moves to the largest ``extracted_at`` read, so a
     run stopped in between is repeated whole, without skipping or doubling lines.
     """
-    state_dir = state_dir or run_dir(spark, "new_exports_state")
     out_dir = out_dir or run_dir(spark, "new_exports")
     if since_ts is None:
         since_ts = read_bookmark(spark, state_dir)

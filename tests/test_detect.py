@@ -108,3 +108,23 @@ def test_percentile_tiers_and_normalisation(spark):
     assert tiers[20] == "HIGH" and tiers[17] == "MEDIUM" and tiers[1] == "LOW"
     norm = {r.result_id: r.normalized for r in A.normalize_scores(df).collect()}
     assert norm[20] == 1.0 and norm[1] == 0.0
+
+
+def test_scoring_job_replaces_all_detections(spark, data_root):
+    from lanewatch.plans.detect import detect_order_anomalies
+    from lanewatch.sources.tables import read_table
+    folder = f"{data_root}/sf0.001"
+    old, orders = read_table(spark, folder, "detections"), read_table(spark, folder, "order_store")
+    new = detect_order_anomalies(spark, folder, RUN).collect()
+    assert 0 < len(new) <= math.ceil(0.05 * (orders.count() - 1))
+    last = old.agg(F.max("result_id")).first()[0]
+    assert sorted(r.result_id for r in new) == list(range(last + 1, last + 1 + len(new)))
+    tier = lambda score: "HIGH" if score < -0.15 else "MEDIUM" if score < -0.08 else "LOW"
+    assert all(r.risk_level == tier(r.anomaly_score) for r in new if abs(float(r.anomaly_score) % 0.01) > 1e-6)
+
+
+def test_runs_with_one_seed_agree(spark, data_root):
+    from lanewatch.plans.detect import detection_run_stability
+    row = detection_run_stability(spark, f"{data_root}/sf0.001", seeds=(42, 7)).first()
+    assert 0 < row.flagged_both <= min(row.flagged_a, row.flagged_b)
+    assert row.jaccard == row.flagged_both / (row.flagged_a + row.flagged_b - row.flagged_both)

@@ -168,3 +168,11 @@ def test_ensure_tables_creates_only_absent(spark, tmp_dir):
     assert load.ensure_tables(wh) == []
     types = {(r.table_name, r.column_name): r.data_type for r in load.describe_tables(wh).collect()}
     assert types[("order_store", "delay_days")] == "decimal(10,2)"
+
+
+def test_lane_merge_keeps_stored_labels(spark):
+    fresh = spark.createDataFrame([(1, "Africa", "East", "First", 9, 1.5, 50.0, 2.0), (3, "Asia", "East", "First", 4, 0.0, 0.0, 1.0)], CLEAN_LANES)
+    got = {r.supplier_id: r for r in load.merge_lanes(lanes_table(spark), fresh, RUN).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert (got[1].market, got[1].total_orders, float(got[1].avg_delay_days)) == ("Europe", 9, 1.5)
+    assert (got[2].total_orders, got[3].market) == (1, "Asia")

@@ -121,3 +121,19 @@ def test_calendar_fields_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (o.order_year, o.order_month, o.order_date_str, o.ship_date_str) == (2025, 1, "2025-01-01", "2025-01-31")
+
+
+def test_value_at_rank_needs_no_sorting(spark):
+    from lanewatch.operators.quantiles import value_at_rank
+    values = [float("-inf"), -3.0, -3.0, 0.0, 1e-300, 2.5, 2.5, 7e200, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [value_at_rank(df, F.col("v"), i) for i in range(len(values))] == values
+
+
+def test_second_incremental_run_takes_only_new_lines(spark, tmp_dir):
+    from lanewatch.plans.preprocess import preprocess_exports_since
+    rows = [dict(GOLDEN[0], order_id=i, extracted_at=dt.datetime(2026, 1, i, tzinfo=dt.timezone.utc)) for i in (1, 2, 3)]
+    for folder, n in (("early", 2), ("late", 3)):
+        lines_frame(spark, rows[:n]).write.parquet(f"{tmp_dir}/{folder}/order_lines.parquet")
+    runs = [preprocess_exports_since(spark, f"{tmp_dir}/{folder}", f"{tmp_dir}/state") for folder in ("early", "late")]
+    assert [sorted(r.order_id for r in run.collect()) for run in runs] == [[1, 2], [3]]
