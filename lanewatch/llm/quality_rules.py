@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]+"
+SPACE, WHITE = r"[\x20\x09-\x0D]+", " \t\n\x0b\x0c\r"
 WINDOW = 3
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -21,6 +21,7 @@ STOP_WORDS = (
     "der die und das den von zu mit sich des auf ist im dem nicht ein eine als auch es "
     "de la le et les des en un du une que est pour qui dans par pas au sur avec "
     "el y a los se del las por con no su para al lo o").split()
+STOP_SPELLINGS = [spelling for word in STOP_WORDS for spelling in (word, word.title(), word.upper())]
 
 
 @dataclass(frozen=True)
@@ -55,34 +56,45 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     n_letter_words (with a letter).
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    trimmed = F.btrim("text", F.lit(" \t\n\x0b\x0c\r"))
-    rows = rows.select("key", "text", F.when(trimmed == "", F.array().cast("array<string>"))
-                       .otherwise(F.split(trimmed, SPACE)).alias("words"))
-    w = F.col("words")
-    rows = rows.withColumn("hashes", F.transform(w, lambda word: F.xxhash64(word)))
-    h, many = F.col("hashes"), F.greatest(F.size("hashes"), F.lit(WINDOW))
-    both = lambda a, b: F.xxhash64(a, b)
-    triples = F.zip_with(F.zip_with(h, F.slice(h, 2, many), both), F.slice(h, 3, many), both)
+    trimmed = F.btrim("text", F.lit(WHITE))
+    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    rows = rows.select("key", "text", words.alias("words"), lines.alias("lines"))
+    solid = reduce(lambda rest, mark: F.replace(rest, F.lit(mark), F.lit("")), WHITE, F.col("text"))
+    count = lambda values: F.size(values).cast("long")
+    # From here on only numbers are carried: the measures, and a hash of each word.
     rows = rows.select(
-        "key", "words",
-        _occurrences(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"), _occurrences(F.col("text"), "!").alias("n_exclamations"),
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.sort_array(F.transform(F.slice(triples, 1, many - (WINDOW - 1)), lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
-        .alias("windows"))
+        "key", count("words").alias("n_words"), F.length(solid).cast("long").alias("word_chars"),
+        _occurrences(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"), count("lines").alias("n_lines"),
+        (count("lines") - count(F.array_distinct("lines"))).alias("n_dup_lines"),
+        _occurrences(F.col("text"), "!").alias("n_exclamations"),
+        count(F.filter("words", lambda x: x.isin(*STOP_SPELLINGS))).alias("n_stop_words"),
+        _occurrences(F.col("text"), r"\p{L}[^\x20\x09-\x0D]*").alias("n_letter_words"),
+        F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.ceil(F.log2(F.size("words") + F.lit(2))).cast("int").alias("place_bits"))
+    return _count_repeated(rows).select(
+        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+        "n_exclamations", "n_stop_words", "n_letter_words")
+
+
+def _count_repeated(rows: DataFrame) -> DataFrame:
+    """Add n_repeat_words to rows with the ``hashes`` of words and the ``place_bits`` that number them.
+
+    A window is one number, its hash above its place, so that a plain sort brings equal ones together.
+    """
+    h, bits = F.col("hashes"), F.coalesce("place_bits", F.lit(0))
+    raised = lambda x: F.call_function("shiftleft", x, bits)
+    lowered = lambda x: F.call_function("shiftright", x, bits)
+    window = lambda x, i: raised(F.xxhash64(x, *[F.get(h, i + k) for k in range(1, WINDOW)])).bitwiseOR(i.cast("long"))
+    starts = F.slice(h, 1, F.greatest(F.size(h) - (WINDOW - 1), F.lit(0)))
+    rows = rows.withColumn("windows", F.transform(starts, window)).drop("hashes").withColumn("windows", F.sort_array("windows"))
     s = F.col("windows")
-    same = lambda x, i: F.coalesce(F.get(s, i)["hash"] == x["hash"], F.lit(False))
-    rows = rows.withColumn("windows", F.sort_array(F.transform(
-        F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["place"])))
-    found = F.when(F.size(w) < WINDOW, F.array().cast("array<int>")).otherwise(F.col("windows"))
-    covered = F.aggregate(F.transform(found, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(found, i + 1) - p, F.lit(WINDOW)))),
-                          F.lit(0).cast("long"), lambda total, n: total + n)
-    count = lambda values: F.size(values).cast("long")
-    return rows.select(
-        F.col("key").alias(key), count(w).alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-        "n_symbols", count("lines").alias("n_lines"), (count("lines") - count(F.array_distinct("lines"))).alias("n_dup_lines"),
-        covered.alias("n_repeat_words"), "n_exclamations",
-        count(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
-        count(F.filter(w, lambda x: x.rlike(r"\p{L}"))).alias("n_letter_words"))
+    same = lambda x, i: F.coalesce(lowered(F.get(s, i).bitwiseXOR(x)) == 0, F.lit(False))
+    again = F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1))
+    rows = rows.withColumn("places", F.sort_array(F.transform(again, lambda x: x - raised(lowered(x))))).drop("windows")
+    p, whole = F.col("places"), F.lit(WINDOW).cast("long")
+    covered = F.transform(p, lambda x, i: F.least(whole, F.coalesce(F.get(p, i + 1) - x, whole)))
+    return rows.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n))
 
 
 def _measures() -> dict[str, Column]:
