@@ -4,8 +4,9 @@ Benchmark items are cut into windows of consecutive words. The index holds
 postings (term, text, place) for the terms that are rarest in the corpus in each
 window, with the words around each place. A window's lists are shifted by the
 term's offset in the window and intersected: where all agree on a start, the
-words around it decide whether the whole window stands there. Looser matches,
-with all rare terms within a short span, are found from the same lists.
+words around it decide whether the whole window stands there. Items with words
+changed here and there are found by the same terms: where two of them stand about
+as far apart as in the item, its words are looked for in order.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ from lanewatch.llm.arrow_text import steps, written
 WINDOW = 10
 #: Lists that are intersected for each window, rarest terms first.
 PROBES = 3
+#: An item counts as nearly held if this share of its words stands in order in a stretch of text about as long.
+NEAR_SHARE = 0.6
 #: Words of benchmark text searched for at once; more are searched in further passes.
 BLOCK_WORDS = 2_000_000
 #: Lower-case letters, digits and all bytes beyond ASCII make words.
@@ -42,8 +46,11 @@ class Phrases:
     def __init__(self, items: list[tuple[str, str]]):
         self.terms: dict[bytes, int] = {}
         self.holders: dict[tuple[int, ...], set[str]] = {}
+        self.items: list[tuple[str, list[bytes]]] = []
         for item, text in items:
-            ids = tuple(self.terms.setdefault(w, len(self.terms)) for w in words_of(text))
+            words = words_of(text)
+            ids = tuple(self.terms.setdefault(w, len(self.terms)) for w in words)
+            self.items += [(item, words)] if ids else []
             for start in range(max(1, len(ids) - WINDOW + 1) if ids else 0):
                 self.holders.setdefault(ids[start:start + WINDOW], set()).add(item)
 
@@ -57,6 +64,73 @@ class Phrases:
         return rows
 
 
+def word_bits(words: list[bytes]) -> dict[bytes, int]:
+    """For each word a number with a bit at each of its places."""
+    bits: dict[bytes, int] = {}
+    for i, w in enumerate(words):
+        bits[w] = bits.get(w, 0) | 1 << i
+    return bits
+
+
+def words_in_order(length: int, bits: list[int]) -> int:
+    """How many of an item's ``length`` words follow each other in a text, given the :func:`word_bits` of its words."""
+    full = free = (1 << length) - 1
+    for b in bits:
+        here = free & b
+        free = (free + here | free - here) & full
+    return length - free.bit_count()
+
+
+class NearItems:
+    """Finds items in a text though words are changed, by the rarest terms of each window that stand in any text.
+
+    All items stand in a row. A term's place in a text less its place in the row
+    says where the item would begin in the text.
+    """
+
+    def __init__(self, phrases: Phrases, frequency: dict[int, int]):
+        self.items = phrases.items
+        self.bits: dict[int, dict[bytes, int]] = {}  # of items tried so far
+        self.starts = np.cumsum([0, *(len(words) for _, words in self.items)])
+        rare = set()
+        for (_, words), first in zip(self.items, self.starts.tolist()):
+            ids = [phrases.terms[w] for w in words]
+            for start in range(max(1, len(ids) - WINDOW + 1)):
+                present = [i for i in range(start, min(start + WINDOW, len(ids))) if frequency.get(ids[i], 0)]
+                rare.update((ids[i], first + i) for i in sorted(present, key=lambda i: (frequency[ids[i]], i))[:PROBES])
+        terms, self.places = np.array(sorted(rare), np.int64).reshape(-1, 2).T
+        self.bounds = np.searchsorted(terms, np.arange(terms.max(initial=-1) + 2))
+        self.terms = set(terms.tolist())
+        self.rare = np.bincount(np.searchsorted(self.starts, self.places, "right") - 1, minlength=len(self.items))
+
+    def find(self, found: list[tuple[int, int]], words: list[bytes]) -> list[str]:
+        """Items nearly held by a text of ``words``, given (term, place) of the rare terms in it."""
+        if not found:
+            return []
+        term, place = np.array(found, np.int64).T
+        sizes = self.bounds[term + 1] - self.bounds[term]
+        at = self.places[np.repeat(self.bounds[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        item = np.searchsorted(self.starts, at, "right") - 1
+        begin = np.repeat(place, sizes) - at + self.starts[item]
+        order = np.lexsort((begin, item))
+        item, begin = item[order], begin[order]
+        # Two rare terms have to agree on the beginning but for a few words, if the item has two.
+        close = (item[1:] == item[:-1]) & (begin[1:] - begin[:-1] <= WINDOW)
+        near = np.append(close, False) | np.append(False, close) | (self.rare[item] < 2)
+        held, tried = set(), (-1, 0)
+        for i, start in zip(item[near].tolist(), begin[near].tolist()):
+            if i in held or (i, start) == tried:
+                continue
+            tried, length = (i, start), len(self.items[i][1])
+            if i not in self.bits:
+                self.bits[i] = word_bits(self.items[i][1])
+            stretch = words[max(0, start - length // 5):max(0, start + length + length // 5)]
+            shared = [b for b in map(self.bits[i].get, stretch) if b]
+            if len(shared) >= NEAR_SHARE * length and words_in_order(length, shared) >= NEAR_SHARE * length:
+                held.add(i)
+        return sorted({self.items[i][0] for i in held})
+
+
 def _frequencies(docs: DataFrame, text: str, terms: dict[bytes, int]) -> dict[int, int]:
     """How often each benchmark term stands in the corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
@@ -73,30 +147,35 @@ def _frequencies(docs: DataFrame, text: str, terms: dict[bytes, int]) -> dict[in
     return {r.term: r.n for r in rows}
 
 
-def build_index(docs: DataFrame, key: str, text: str, terms: dict[bytes, int], indexed: set[int]) -> DataFrame:
-    """Stored postings: (row, key, n_words, places) for each text; ``row`` is unique even if keys repeat."""
-    shared = docs.sparkSession.sparkContext.broadcast((terms, {w for w, i in terms.items() if i in indexed}))
+def build_index(docs: DataFrame, key: str, text: str, terms: dict[bytes, int], indexed: set[int], near: NearItems) -> DataFrame:
+    """Stored postings: (row, key, n_words, near, places) for each text; ``row`` is unique even if keys repeat.
+
+    ``near`` names the items that the text holds at least nearly.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((terms, {w for w, i in terms.items() if i in near.terms}, indexed, near))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, wanted = shared.value
+        known, wanted, exact, items = shared.value
         numbers = count(TaskContext.get().partitionId() << 33)
         for batch in steps(batches, "text"):
-            sizes, places = [], []
+            sizes, places, held = [], [], []
             for t in batch.column("text").to_pylist():
                 words = words_of(t)
                 sizes.append(len(words))
-                places.append([{"term": known[w], "place": i, "before": min(i, WINDOW - 1),
+                found = [(known[w], i) for i, w in enumerate(words) if w in wanted]
+                held.append(items.find(found, words))
+                places.append([{"term": term, "place": i, "before": min(i, WINDOW - 1),
                                 "around": [known.get(x, -1) for x in words[max(0, i - WINDOW + 1):i + WINDOW]]}
-                               for i, w in enumerate(words) if w in wanted])
+                               for term, i in found if term in exact])
             kind = pa.list_(pa.struct([("term", pa.int32()), ("place", pa.int32()), ("before", pa.int32()),
                                        ("around", pa.list_(pa.int32()))]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([next(numbers) for _ in sizes], pa.int64()), batch.column("key"), pa.array(sizes, pa.int64()),
-                 pa.array(places, kind)], ["row", "key", "n_words", "places"])
+                 pa.array(held, pa.list_(pa.string())), pa.array(places, kind)], ["row", "key", "n_words", "near", "places"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return written(rows.mapInArrow(post, f"row long, key {kind}, n_words long, places {PLACES}"), "postings")
+    return written(rows.mapInArrow(post, f"row long, key {kind}, n_words long, near array<string>, places {PLACES}"), "postings")
 
 
 def _aligned(index: DataFrame, probes: DataFrame) -> DataFrame:
@@ -117,24 +196,14 @@ def phrase_matches(index: DataFrame, probes: DataFrame) -> DataFrame:
     return agreed.where("lists = n_lists").join(held, "phrase").select("row", "start", (F.col("start") + F.col("length")).alias("end"), "items")
 
 
-def proximity_matches(index: DataFrame, probes: DataFrame, slack: int = WINDOW) -> DataFrame:
-    """(row, items): texts that hold all rare terms of a window within ``slack`` words of their places in it.
-
-    Starts fall into overlapping ranges of twice the slack, so none is missed at an edge.
-    """
-    ranges = F.explode(F.array(F.floor(F.col("start") / (2 * slack)) * 2, F.floor((F.col("start") + slack) / (2 * slack)) * 2 + 1))
-    near = (_aligned(index, probes).withColumn("range", ranges).groupBy("row", "phrase", "range")
-            .agg(F.size(F.collect_set("offset")).alias("lists"), F.first("n_lists").alias("n_lists"), F.first("items").alias("items")))
-    return near.where("lists = n_lists").select("row", "items").distinct()
-
-
 def find_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """(key, n_words, n_hit, n_items, items_sha256, contaminated) for each text.
+    """(key, n_words, n_hit, n_items, items_sha256, contaminated, near_items) for each text.
 
     n_hit counts words inside any benchmark window, n_items the items with such a
-    window, and items_sha256 is the digest of their sorted, comma-joined ids. Null
-    texts have no words. Items without words or id match nothing.
+    window, and items_sha256 is the digest of their sorted, comma-joined ids.
+    near_items names the items of which most words stand in the text in order,
+    even if no whole window does. Null texts have no words. Items without words or id match nothing.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
@@ -146,10 +215,13 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     texts, matches = None, None
     for block in range(blocks):
         phrases = Phrases([(r.item, r.text) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()])
-        rows = phrases.probes(_frequencies(docs, text, phrases.terms) if phrases.terms else {})
-        index = build_index(docs, key, text, phrases.terms, {r[2] for r in rows})
+        frequency = _frequencies(docs, text, phrases.terms) if phrases.terms else {}
+        rows = phrases.probes(frequency)
+        index = build_index(docs, key, text, phrases.terms, {r[2] for r in rows}, NearItems(phrases, frequency))
         found = phrase_matches(index, spark.createDataFrame(rows, kind))
-        texts = texts if texts is not None else index.select("row", "key", "n_words")
+        own = index.select("row", "key", "n_words", "near")
+        texts = own if texts is None else texts.join(own.select("row", F.col("near").alias("more")), "row").select(
+            "row", "key", "n_words", F.array_union("near", "more").alias("near"))
         matches = found if matches is None else matches.unionByName(found)
     reach = F.aggregate(
         F.sort_array(F.collect_set(F.struct("start", "end"))), F.struct(F.lit(0).alias("reach"), F.lit(0).alias("n")),
@@ -163,4 +235,5 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
         F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.coalesce("items", none), ","), 256).alias("items_sha256"),
-        F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated")))
+        F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"),
+        F.sort_array("near").alias("near_items")))
