@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.llm import (
-    benchmark_overlap, language_id, main_text, near_duplicates, near_lines, quality_neighbours, quality_rules, source_mixing, suffix_tree, token_files)
+    benchmark_overlap, collocations, language_id, main_text, near_duplicates, near_lines, quality_neighbours, quality_rules, source_mixing, suffix_tree, token_files, vector_duplicates)
 from lanewatch.llm.arrow_text import fold, table
 from lanewatch.session import run_dir
 
@@ -77,3 +77,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that repeat an earlier one, exactly or nearly."""
     return near_lines.repeated_lines(table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of every embedding."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
