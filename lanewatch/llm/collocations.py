@@ -14,13 +14,16 @@ repeated rows count each time.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewatch.llm.arrow_text import written
+from lanewatch.llm.arrow_text import steps, text_bytes, written
 
 LEAST = 10            # occurrences that a phrase needs
 KEEP = 2000           # phrases returned for each language
@@ -28,16 +31,38 @@ SCALE = 1_000_000     # the score of words that never occur apart
 # Prefixes up to this size are sent to every executor, larger sets are joined by shuffling counts.
 BROADCAST_BYTES = 64 << 20
 
+# What each byte of a text becomes: A to Z lower case, marks that end a phrase a line break, a tab a space.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[ord("A"):ord("Z") + 1] += 32
+FOLD[list(b".,;:!?\n\x0b\x0c\r")] = ord("\n")
+FOLD[ord("\t")] = ord(" ")
+
 PREFIX = ["lang", "w1", "w2"]
 PHRASE = ["lang", "w1", "w2", "w3", "a", "l", "r", "score"]
 
 
+def split_pieces(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
+    """(lang, words) for the pieces of ``texts`` that have a word."""
+    flat, bounds = text_bytes(texts)
+    folded = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(FOLD[flat]))
+    cut = pc.split_pattern(folded, "\n")
+    words = pc.split_pattern(cut.flatten(), " ")
+    # Spaces in a row leave empty words.
+    kept = pc.not_equal(words.flatten(), "")
+    before = np.concatenate([[0], np.cumsum(kept.to_numpy(zero_copy_only=False), dtype=np.int32)]).astype(np.int32)
+    ends = before[words.offsets.to_numpy()]
+    some = np.flatnonzero(np.diff(ends))
+    lists = pa.ListArray.from_arrays(np.append(ends[some], ends[-1]), words.flatten().filter(kept).cast(pa.string()))
+    return pa.RecordBatch.from_arrays([langs.take(pc.list_parent_indices(cut).take(pa.array(some))), lists], ["lang", "words"])
+
+
 def pieces(docs: DataFrame) -> DataFrame:
     """(lang, words) for each stretch of text between marks that end a phrase."""
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    cut = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, r"[.,;:!?\x0A-\x0D]")).alias("piece"))
-    trimmed = cut.select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece != ''")
-    return trimmed.select("lang", F.split("piece", "[ \t]+").alias("words"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            yield split_pieces(batch.column("text"), batch.column("lang"))
+
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(run, "lang string, words array<string>")
 
 
 def windows(texts: DataFrame, n: int) -> DataFrame:
