@@ -47,13 +47,6 @@ def lenient_decimal(c: Column, dtype: T.DataType, precision: int, scale: int, na
     return _checked_decimal(lenient_double(c, dtype), precision, scale, name)
 
 
-def strict_decimal(c: Column, precision: int, scale: int, name: str) -> Column:
-    d = c.cast("double")
-    return F.when(d.isNull() | F.isnan(d),
-                  F.raise_error(F.lit(f"{name}: missing value"))
-                  ).otherwise(_checked_decimal(d, precision, scale, name)).cast(T.DecimalType(precision, scale))
-
-
 def strict_integer(c: Column, dtype: T.DataType, name: str) -> Column:
     """The value as bigint; null, NaN or a fraction fails the job."""
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):

@@ -49,6 +49,16 @@ def store_violations(lanes: DataFrame | None, orders: DataFrame | None, detectio
     return out
 
 
+def merge_violations(lanes: DataFrame, merged: DataFrame, references: DataFrame) -> DataFrame:
+    """Violations that a merge can have brought into tables that had none.
+
+    ``merged`` holds the buckets of orders that were written anew, ``references`` the detections that point into
+    them. Keys repeat only within a bucket, and no merge removes a lane or an order.
+    """
+    return (store_violations(lanes, merged, None)
+            .unionByName(orphan_references(references, "detections", "order_id", merged, "order_id")))
+
+
 class ConstraintViolation(RuntimeError):
     """Raised before publishing when a stored table would break its keys."""
 

@@ -1,11 +1,11 @@
 """Isolation Forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-Fitting never moves the data: one pass takes the rows with the smallest hash
-of (seed, key), at most trees x sample_size rows; tree t takes the sample
-positions (t * psi + j) mod m for j < psi, so each tree gets a uniform sample
-without replacement, and the trees are disjoint when the table is large. Each
-tree is grown inside ``applyInPandas`` from its own seeded generator, so the
-forest depends only on the seed and the data, never on partitioning.
+Fitting never moves the data: rows whose hash of (seed, key) lies below a
+threshold form a pool of about trees x sample_size rows, and each tree takes
+its own sample from the pool by another hash. A tree gets a uniform sample
+without replacement, on small tables from all rows. Each tree is grown inside
+``applyInPandas`` from its own seeded generator, so the forest depends only on
+the seed and the data, never on partitioning.
 
 Scoring broadcasts the forest as dense arrays (trees x 2**(depth+1) nodes,
 bounded by the parameters, not the data) and descends all trees level by level
@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 EULER_GAMMA = 0.5772156649
@@ -103,22 +103,31 @@ def grow_tree(rows: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list
     return out
 
 
+def _below(value: Column, share: float) -> Column:
+    """True for about ``share`` of all hash values."""
+    steps = 1 << 40
+    return F.lit(True) if share >= 1 else F.pmod(value, F.lit(steps)) < int(share * steps)
+
+
+def _enough(wanted: int, n: int) -> float:
+    """A share of ``n`` rows that yields ``wanted`` of them at least, but for one case in a thousand million."""
+    return (wanted + 6 * math.sqrt(wanted) + 36) / n
+
+
 def draw_tree_samples(df: DataFrame, key: str, features: list[str], n: int, n_trees: int,
                       sample_size: int, seed: int) -> DataFrame:
-    """(tree_id, _pos, features...) rows: each tree's sample, from one pass over the table.
+    """(tree_id, _pos, features...) rows: each tree's sample of ``sample_size`` rows, from one pass over the table.
 
-    The (tree, position) pairs come from ``range`` arithmetic and meet the
-    numbered sample in an equi-join; both sides hold at most trees x psi rows.
+    Thresholds on hashes decide alone, within each task, what is kept. So no task
+    gathers more than one tree's sample, however many partitions the table has.
     """
-    spark = df.sparkSession
-    m = min(n, n_trees * sample_size)
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    picked = df.select(key, *features, h.alias("_h")).orderBy("_h", key).limit(m)
-    numbered = picked.withColumn("_pos", F.row_number().over(Window.orderBy("_h", key)) - 1)
-    slots = spark.range(n_trees * sample_size).select(
-        (F.col("id") / F.lit(sample_size)).cast("int").alias("tree_id"),
-        F.pmod(F.col("id"), F.lit(m)).alias("_pos"))
-    return slots.join(F.broadcast(numbered.select("_pos", *features)), "_pos")
+    share = min(1.0, _enough(n_trees * sample_size, n))
+    pool = df.select(key, *features).where(_below(F.xxhash64(F.lit(seed), F.col(key)), share))
+    drawn = F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key))
+    rows = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn("_drawn", drawn)
+            .where(_below(F.col("_drawn"), _enough(sample_size, n * share))))
+    order = Window.partitionBy("tree_id").orderBy("_drawn", key)
+    return rows.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= sample_size).select("tree_id", "_pos", *features)
 
 
 def fit_forest(df: DataFrame, key: str, features: list[str], n_trees: int = 200, max_samples: int = 256,

@@ -1,127 +1,77 @@
-"""Exact quantiles without holding a column in one task.
+"""Exact quantiles of many columns from one scan, without holding a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in a single
-aggregation buffer, which breaks on high-cardinality columns at scale. Here a
-mergeable ``approx_percentile`` sketch brackets the wanted ranks, a counting
-pass places the bracket, and the bracket is narrowed the same way until it is
-small enough to sort. Each pass is a distributed aggregation; only a bounded
-bracket of values is ever ordered. Where a sketch misses or does not narrow any
-further, the value is found by counts alone.
+aggregation buffer, which breaks on high-cardinality columns at scale. Here the
+rows are reduced to a count per column and value in one pass, the counts are
+sorted by ranges over all tasks, and the totals of the ranges tell which range
+holds a wanted rank. Only those ranges are summed up value by value.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from lanewatch.functions.nulls import present_number
-
-
-def _interpolate(values: dict[int, float], pos: float) -> float:
-    k = math.floor(pos)
-    frac = pos - k
-    if frac == 0:
-        return values[k]
-    return values[k] + frac * (values[k + 1] - values[k])
-
-
-def exact_quantiles(df: DataFrame, specs: dict[str, list[float]], accuracy: int = 10000,
-                    max_bracket: int = 100_000) -> dict[tuple[str, float], float | None]:
+from lanewatch.session import run_dir
+
+
+def sorted_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, n, range) of the present values, ranges ascending by column and value; written once."""
+    spark = df.sparkSession
+    values = [F.struct(F.lit(i).alias("column"), F.when(present_number(F.col(c)), F.col(c).cast("double")).alias("value"))
+              for i, c in enumerate(columns)]
+    counts = (df.select(F.inline(F.array(*values))).where("value is not null")
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    path = run_dir(spark, "value_counts")
+    counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    return spark.read.schema("column int, value double, n long, range int").parquet(path)
+
+
+def values_at_ranks(counts: DataFrame, wanted: dict[int, set[int]], totals: dict[int, list[tuple[int, int]]]) -> dict:
+    """{(column, rank): value} for ranks from 0; ``totals`` has the ascending (range, rows) of each column."""
+    hits = {}
+    for column, ranks in wanted.items():
+        before = 0
+        for number, rows in totals[column]:
+            for rank in ranks:
+                if before <= rank < before + rows:
+                    hits.setdefault((column, number), {})[rank - before] = rank
+            before += rows
+    if not hits:
+        return {}
+    ranges = counts.where(F.struct("column", "range").isin([F.struct(F.lit(c), F.lit(r)) for c, r in hits]))
+    up_to = F.sum("n").over(Window.partitionBy("column", "range").orderBy("value"))
+    places = [(F.col("column") == c) & (F.col("range") == r) & (F.col("up_to") > at) & (F.col("up_to") - F.col("n") <= at)
+              for (c, r), ranks in hits.items() for at in ranks]
+    found = ranges.withColumn("up_to", up_to).where(F.exists(F.array(*places), lambda x: x)).collect()
+    return {(row.column, rank): row.value for row in found for at, rank in hits[row.column, row.range].items()
+            if row.up_to - row.n <= at < row.up_to}
+
+
+def exact_quantiles(df: DataFrame, specs: dict[str, list[float]]) -> dict[tuple[str, float], float | None]:
     """Linear-interpolated quantiles, ``v[floor(p (n-1))] .. v[ceil(p (n-1))]``.
 
     ``specs`` maps a numeric column to the probabilities wanted. Null and NaN
     are not values. Returns ``{(column, p): value}``, None for an empty column.
     """
     names = list(specs)
-    vals = {c: F.when(present_number(F.col(c)), F.col(c).cast("double")) for c in names}
-    eps = 3.0 / accuracy
-    first = [F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(names)]
+    counts = sorted_value_counts(df, names)
+    totals: dict[int, list[tuple[int, int]]] = {i: [] for i in range(len(names))}
+    for row in counts.groupBy("column", "range").agg(F.sum("n").alias("rows")).orderBy("column", "range").collect():
+        totals[row.column].append((row.range, row.rows))
+    places = {}
     for i, c in enumerate(names):
-        probs = []
-        for p in specs[c]:
-            probs += [max(0.0, p - eps), min(1.0, p + eps)]
-        first.append(F.percentile_approx(vals[c], probs, accuracy).alias(f"a{i}"))
-    row = df.agg(*first).first()
-
-    result: dict[tuple[str, float], float | None] = {}
-    # Per wanted (column, p): the ranks to read and the bracket around them.
-    tasks = []
-    for i, c in enumerate(names):
-        n = row[f"n{i}"]
-        approx = row[f"a{i}"] or []
-        for j, p in enumerate(specs[c]):
-            if n == 0:
-                result[(c, p)] = None
-                continue
-            pos = p * (n - 1)
-            ranks = sorted({math.floor(pos), min(math.ceil(pos), n - 1)})
-            tasks.append({"col": c, "p": p, "pos": pos, "ranks": ranks,
-                          "lo": approx[2 * j], "hi": approx[2 * j + 1], "below": None, "inside": None})
-
-    def place(batch):
-        exprs = []
-        for t_i, t in enumerate(batch):
-            v = vals[t["col"]]
-            exprs.append(F.count_if(v < F.lit(t["lo"])).alias(f"b{t_i}"))
-            exprs.append(F.count_if((v >= F.lit(t["lo"])) & (v <= F.lit(t["hi"]))).alias(f"i{t_i}"))
-        counts = df.agg(*exprs).first()
-        for t_i, t in enumerate(batch):
-            t["below"], t["inside"] = counts[f"b{t_i}"], counts[f"i{t_i}"]
-
-    pending = [t for t in tasks]
-    while pending:
-        place(pending)
-        retry = []
-        for t in pending:
-            covered = t["below"] <= t["ranks"][0] and t["below"] + t["inside"] > t["ranks"][-1]
-            if not covered:
-                result[(t["col"], t["p"])] = _by_counts(df, vals[t["col"]], t, -math.inf, math.inf)
-            elif t["lo"] == t["hi"]:
-                result[(t["col"], t["p"])] = float(t["lo"])
-            elif t["inside"] <= max_bracket:
-                v = vals[t["col"]]
-                first_rank = t["ranks"][0] - t["below"]
-                picked = (df.select(v.alias("v"))
-                          .where((F.col("v") >= F.lit(t["lo"])) & (F.col("v") <= F.lit(t["hi"])))
-                          .orderBy("v").offset(first_rank).limit(len(t["ranks"])).collect())
-                got = {t["ranks"][0] + k: r["v"] for k, r in enumerate(picked)}
-                result[(t["col"], t["p"])] = _interpolate(got, t["pos"])
-            else:
-                # Narrow: sketch the values inside the bracket only.
-                v = vals[t["col"]]
-                inside = v.between(F.lit(t["lo"]), F.lit(t["hi"]))
-                r0 = (t["ranks"][0] - t["below"]) / max(1, t["inside"] - 1)
-                r1 = (t["ranks"][-1] - t["below"]) / max(1, t["inside"] - 1)
-                lo, hi = df.agg(F.percentile_approx(F.when(inside, v),
-                                                    [max(0.0, r0 - eps), min(1.0, r1 + eps)],
-                                                    accuracy)).first()[0]
-                if (lo, hi) == (t["lo"], t["hi"]):
-                    result[(t["col"], t["p"])] = _by_counts(df, v, t, lo, hi)
-                    continue
-                t["lo"], t["hi"] = lo, hi
-                retry.append(t)
-        pending = retry
-    return result
-
-
-def _by_counts(df, v, t, low: float, high: float) -> float:
-    return _interpolate({rank: value_at_rank(df, v, rank, low, high) for rank in t["ranks"]}, t["pos"])
-
-
-def value_at_rank(df: DataFrame, v: Column, rank: int, low: float = -math.inf, high: float = math.inf) -> float:
-    """The value with ``rank`` values before it in order, which lies in [low, high].
-
-    Halves the range until one value is left. Each pass moves a bound to a value that occurs.
-    """
-    while low < high:
-        middle = 0.0 if math.isinf(low) and math.isinf(high) else min(low / 2 + high / 2, sys.float_info.max)
-        middle = middle if low <= middle < high else low
-        n, below, above = df.agg(F.count_if(v <= F.lit(middle)), F.max(F.when(v <= F.lit(middle), v)),
-                                 F.min(F.when(v > F.lit(middle), v))).first()
-        if n > rank:
-            high = below
-        else:
-            low = above
-    return low
+        n = sum(rows for _, rows in totals[i])
+        places.update({(i, p): p * (n - 1) for p in specs[c] if n})
+    wanted: dict[int, set[int]] = {}
+    for (i, _), at in places.items():
+        wanted.setdefault(i, set()).update((math.floor(at), math.ceil(at)))
+    values = values_at_ranks(counts, wanted, totals)
+
+    def between(i: int, at: float) -> float:
+        low, high = values[i, math.floor(at)], values[i, math.ceil(at)]
+        return low + (at - math.floor(at)) * (high - low) if high != low else low
+
+    return {(c, p): between(i, places[i, p]) if (i, p) in places else None for i, c in enumerate(names) for p in specs[c]}

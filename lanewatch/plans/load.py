@@ -1,9 +1,10 @@
 """Loading: conform the cleaned tables and merge them into the stored tables.
 
-The merge is a full outer join per table. Lanes merge before orders, the key
-checks run on the staged versions, and both tables are published in one
-manifest step, so a failed or stopped load leaves the stored tables whole and a
-repeated load changes nothing.
+The merge is a full outer join per table. Stored orders are split into ranges
+of order ids, and a load reads, merges, checks and writes only those that its
+orders fall into. Lanes merge before orders, the key checks run on the staged
+versions, and both tables are published in one manifest step, so a failed or
+stopped load leaves the stored tables whole and a repeated load changes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from lanewatch.schemas import (
 from lanewatch.session import run_dir
 from lanewatch.sources.csv import read_clean_csv
 from lanewatch.sources.tables import read_table
-from lanewatch.sources.warehouse import Warehouse
+from lanewatch.sources.warehouse import BUCKET_SPAN, Warehouse, bucket_of, touched_buckets
 
 log = logging.getLogger(__name__)
 
@@ -54,25 +55,64 @@ def merge_orders(stored: DataFrame, clean_orders: DataFrame, run_ts: dt.datetime
                      run_ts, schema=ORDER_STORE)
 
 
-def load_cleaned(wh: Warehouse, clean_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict:
-    """The load job over cleaned CSV outputs; returns the row count of each stored table."""
-    spark = wh.spark
-    lanes_src = read_clean_csv(spark, f"{clean_dir}/{LANES_OUTPUT}", CLEAN_LANES)
-    orders_src = read_clean_csv(spark, f"{clean_dir}/{ORDERS_OUTPUT}", CLEAN_ORDERS)
+def stage_order_merge(wh: Warehouse, clean_orders: DataFrame, run_ts: dt.datetime,
+                      span: int = BUCKET_SPAN) -> tuple[dict, DataFrame, list[int] | None]:
+    """Merge cleaned orders into the buckets of ``order_store`` that they fall into.
+
+    Returns the staged table, its buckets written anew, and their numbers. A table that is not split yet is split
+    by its first merge, which writes all of it; the numbers are then None.
+    """
+    stored = wh.tables()["order_store"]
+    if "parts" not in stored:
+        staged = wh.stage_buckets(merge_orders(wh.read("order_store"), clean_orders, run_ts), "order_store", "order_id", span)
+        return staged, wh.read_staged(staged), None
+    buckets = touched_buckets(clean_orders, "order_id", stored["span"])
+    merged = merge_orders(wh.read("order_store", buckets), clean_orders, run_ts)
+    staged = wh.stage_buckets(merged, "order_store", "order_id", stored["span"])
+    return wh.replaced("order_store", staged, buckets), wh.read_staged(staged), buckets
+
+
+def load_violations(wh: Warehouse, lanes: DataFrame, merged: DataFrame, buckets: list[int] | None) -> DataFrame:
+    """Key violations of the tables after a merge.
+
+    Where an earlier load has checked all three tables, only the buckets written anew and the detections that
+    point into them can break a key. Otherwise everything is checked.
+    """
+    detections = wh.read("detections")
+    checked = all(wh.tables()[name].get("checked") for name in STORED_TABLES)
+    if buckets is None:
+        return constraints.store_violations(lanes, merged, detections)
+    if not checked:
+        untouched = [int(b) for b in wh.tables()["order_store"]["parts"] if int(b) not in set(buckets)]
+        return constraints.store_violations(lanes, merged.unionByName(wh.read("order_store", untouched)), detections)
+    span = wh.tables()["order_store"]["span"]
+    return constraints.merge_violations(lanes, merged, detections.where(bucket_of("order_id", span).isin(buckets)))
+
+
+def load_frames(wh: Warehouse, lanes_src: DataFrame, orders_src: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                span: int = BUCKET_SPAN) -> dict:
+    """Merge cleaned lanes and orders, check and publish them; returns the row count of each stored table."""
     ensure_tables(wh)
     base = wh.version()
     staged_lanes = wh.stage("lane_scores", merge_lanes(wh.read("lane_scores"), lanes_src, run_ts))
-    new_lanes = spark.read.parquet(staged_lanes["path"])
-    staged_orders = wh.stage("order_store", merge_orders(wh.read("order_store"), orders_src, run_ts))
-    new_orders = spark.read.parquet(staged_orders["path"])
-    constraints.assert_no_violations(constraints.store_violations(new_lanes, new_orders, wh.read("detections")))
-    wh.publish({"lane_scores": staged_lanes, "order_store": staged_orders}, expected_version=base)
+    staged_orders, merged, buckets = stage_order_merge(wh, orders_src, run_ts, span)
+    constraints.assert_no_violations(load_violations(wh, wh.read_staged(staged_lanes), merged, buckets))
+    log.info("load: %s buckets of order_store written, %d in all", "all" if buckets is None else len(buckets),
+             len(staged_orders["parts"]))
+    wh.publish({"lane_scores": {**staged_lanes, "checked": True}, "order_store": {**staged_orders, "checked": True},
+                "detections": {**wh.tables()["detections"], "checked": True}}, expected_version=base)
     counts = {r.table_name: r.row_count for r in constraints.table_row_counts(
         {n: wh.read(n) for n in STORED_TABLES}).collect()}
     log.info("load: row counts %s", counts)
     return counts
 
 
+def load_cleaned(wh: Warehouse, clean_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, span: int = BUCKET_SPAN) -> dict:
+    """The load job over cleaned CSV outputs; returns the row count of each stored table."""
+    return load_frames(wh, read_clean_csv(wh.spark, f"{clean_dir}/{LANES_OUTPUT}", CLEAN_LANES),
+                       read_clean_csv(wh.spark, f"{clean_dir}/{ORDERS_OUTPUT}", CLEAN_ORDERS), run_ts, span)
+
+
 def _fresh(spark: SparkSession, data_dir: str):
     return preprocess(read_table(spark, data_dir, "order_lines"))
 

@@ -19,13 +19,14 @@ from lanewatch.functions.nulls import is_missing, present_number
 from lanewatch.operators import cleaning, lanes as lane_ops, orders as order_ops
 from lanewatch.schemas import CLEAN_LANES, CLEAN_ORDERS, LABEL_COLUMNS, LANE, MEDIAN_COLUMNS
 from lanewatch.session import run_dir
-from lanewatch.sources.csv import read_clean_csv, write_clean_csv
+from lanewatch.sources.csv import path_exists, read_clean_csv, read_raw_export, write_clean_csv
 from lanewatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 LANES_OUTPUT = "suppliers_clean"
 ORDERS_OUTPUT = "orders_clean"
+EXPORT_LINES = "export_lines"
 
 
 @dataclass
@@ -68,6 +69,23 @@ def run_preprocess(raw: DataFrame, out_dir: str, bom: bool = True) -> dict:
     return report
 
 
+def run_preprocess_export(spark: SparkSession, path: str, out_dir: str) -> dict:
+    """The preprocessing job on a raw CSV export; the report also names the known headers it lacks.
+
+    The export is parsed once, into a typed table beside the outputs that all later steps read.
+    """
+    lines, absent = read_raw_export(spark, path)
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/{EXPORT_LINES}")
+    return run_preprocess(spark.read.parquet(f"{out_dir}/{EXPORT_LINES}"), out_dir) | {"absent_headers": absent}
+
+
+def preprocess_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned orders, one row each, from a raw CSV export with its columns in any order."""
+    out_dir = out_dir or run_dir(spark, "preprocess_export")
+    run_preprocess_export(spark, path, out_dir)
+    return read_clean_csv(spark, f"{out_dir}/{ORDERS_OUTPUT}", CLEAN_ORDERS)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lines")
 
@@ -215,7 +233,6 @@ def clean_table_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str
 # -- incremental runs ----------------------------------------------------
 
 def read_bookmark(spark: SparkSession, state_dir: str) -> dt.datetime | None:
-    from lanewatch.sources.csv import path_exists
     path = f"{state_dir}/bookmark"
     if not path_exists(spark, path):
         return None

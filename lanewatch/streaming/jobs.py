@@ -22,7 +22,7 @@ from lanewatch.operators import anomaly as A, cleaning
 from lanewatch.schemas import LANE, ORDER_LINES, ORDER_STORE, STORED_TABLES
 from lanewatch.session import run_dir
 from lanewatch.sources.tables import read_table, table_path
-from lanewatch.sources.warehouse import Warehouse
+from lanewatch.sources.warehouse import BUCKET_SPAN, MAX_PARTS, Warehouse, touched_buckets
 
 log = logging.getLogger(__name__)
 
@@ -114,8 +114,11 @@ def stream_late_export_audit(spark: SparkSession, data_dir: str, work_dir: str |
 
 def month_close(grace_days: int = MONTH_GRACE_DAYS) -> Column:
     """When the month of ``order_year`` and ``order_month`` closes."""
-    start = F.make_timestamp(F.col("order_year"), F.col("order_month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.add_months(start, 1).cast("timestamp") + F.expr(f"INTERVAL {grace_days} DAYS")
+    months = F.col("order_year") * 12 + F.col("order_month")
+    zero, utc = F.lit(0), F.lit("UTC")
+    following = F.make_timestamp(F.floor(months / 12).cast("int"), (months % 12 + 1).cast("int"), F.lit(1), zero, zero, zero, utc)
+    # In microseconds, as intervals of days follow the clock changes of the session's zone.
+    return F.timestamp_micros(F.unix_micros(following) + F.lit(grace_days * 86_400_000_000))
 
 
 def month_totals(clean: DataFrame, grace_days: int = MONTH_GRACE_DAYS) -> DataFrame:
@@ -200,28 +203,42 @@ def apply_news(store: DataFrame, news: DataFrame) -> DataFrame:
     return j.select("order_id", *[F.when(has, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in NEWS_COLUMNS[3:]])
 
 
-def run_order_status_upsert(lines: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+def with_news(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """Stored orders in full, with the four delivery columns of those that have news."""
+    fresh = news.select("order_id", F.struct(*NEWS_COLUMNS[3:]).alias("_news"))
+    return stored.join(fresh, "order_id", "left").select(*[
+        F.when(F.col("_news").isNotNull(), F.col(f"_news.{c}")).otherwise(F.col(c)).alias(c)
+        if c in NEWS_COLUMNS[3:] else F.col(c) for c in stored.columns])
+
+
+def run_order_status_upsert(lines: DataFrame, wh: Warehouse, checkpoint: str, span: int = BUCKET_SPAN) -> DataFrame:
     """Merge delivery news into the stored orders, the latest export winning.
 
-    Each micro-batch adds its latest news per order as a new part of the news
-    table, so batches cost what they hold. The stored orders take the four delivery
-    columns once the stream has caught up. Only the latest news of an order counts,
-    so a replayed batch or a restart changes nothing. Returns every order that is
-    stored or has news.
+    The stored orders and the latest news of each order are split into the same
+    ranges of order ids. Each micro-batch merges its news into the ranges that it
+    falls into and publishes both tables at once; the others keep their files. Only
+    the latest news of an order counts, so a replayed batch or a restart changes
+    nothing. Returns every order that is stored or has news.
     """
-    def add(batch: DataFrame, batch_id: int) -> None:
-        wh.publish({"status_news": wh.stage_append("status_news", latest_news(delivery_news(batch)))})
-
-    _run(lines.writeStream.foreachBatch(add), checkpoint)
-    store = wh.read("order_store")
+    wh.split("order_store", "order_id", span)
+    span = wh.tables()["order_store"]["span"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not wh.exists("status_news"):
+            wh.publish({"status_news": wh.stage_buckets(delivery_news(batch).limit(0), "status_news", "order_id", span)})
+        fresh = wh.read_staged(wh.stage("status_batches", latest_news(delivery_news(batch))))
+        buckets = touched_buckets(fresh, "order_id", span)
+        if not buckets:
+            return
+        merged = wh.stage_buckets(latest_news(wh.read("status_news", buckets).unionByName(fresh)), "status_news", "order_id", span)
+        orders = wh.stage_buckets(with_news(wh.read("order_store", buckets), wh.read_staged(merged)), "order_store", "order_id", span)
+        checked = {"checked": wh.tables()["order_store"].get("checked", False)}
+        wh.publish({"status_news": wh.replaced("status_news", merged, buckets),
+                    "order_store": wh.replaced("order_store", orders, buckets) | checked})
+
+    _run(lines.writeStream.foreachBatch(merge), checkpoint)
     if not wh.exists("status_news"):
-        return store.select("order_id", *NEWS_COLUMNS[3:])
-    news = latest_news(wh.read("status_news"))
-    fresh = news.select("order_id", F.struct(*NEWS_COLUMNS[3:]).alias("_news"))
-    merged = store.join(fresh, "order_id", "left").select(*[
-        F.when(F.col("_news").isNotNull(), F.col(f"_news.{c}")).otherwise(F.col(c)).alias(c)
-        if c in NEWS_COLUMNS[3:] else F.col(c) for c in store.columns])
-    wh.publish({"order_store": wh.stage("order_store", merged), "status_news": wh.stage("status_news", news)})
+        return wh.read("order_store").select("order_id", *NEWS_COLUMNS[3:])
     return apply_news(wh.read("order_store"), wh.read("status_news"))
 
 
@@ -242,6 +259,17 @@ def kept_warehouse(spark: SparkSession, data_dir: str, work_dir: str, tables: tu
 
 # -- scoring new orders --------------------------------------------------------------
 
+def compact(wh: Warehouse, max_parts: int = MAX_PARTS) -> None:
+    """Write tables and buckets anew that batches have left in more than ``max_parts`` parts."""
+    if crowded := wh.crowded_buckets("order_store", max_parts):
+        span = wh.tables()["order_store"]["span"]
+        whole = wh.stage_buckets(wh.read("order_store", crowded), "order_store", "order_id", span)
+        wh.publish({"order_store": wh.replaced("order_store", whole, crowded)})
+    parts = wh.tables()["detections"].get("path")
+    if isinstance(parts, list) and len(parts) > max_parts:
+        wh.publish({"detections": wh.stage("detections", wh.read("detections"))})
+
+
 def run_score_new_orders(lines: DataFrame, wh: Warehouse, forest, stats, offset, checkpoint: str,
                          run_ts: dt.datetime) -> DataFrame:
     """Score each micro-batch's new orders with a kept forest; append flagged ones to detections.
@@ -255,19 +283,25 @@ def run_score_new_orders(lines: DataFrame, wh: Warehouse, forest, stats, offset,
     from lanewatch.operators.upsert import upsert_lanes_by_label
     from lanewatch.plans.detect import detection_rows, score_against_model
 
+    wh.split("order_store", "order_id")
+    span = wh.tables()["order_store"]["span"]
+
     def score(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_each_line(batch).join(wh.read("order_store").select("order_id"), "order_id", "left_anti")
+        lines = clean_each_line(batch)
+        known = wh.read("order_store", touched_buckets(lines, "order_id", span)).select("order_id")
+        clean = lines.join(known, "order_id", "left_anti")
         stored = wh.read("lane_scores")
         unknown = lane_scorecard(clean).join(stored.select(*LANE), LANE, "left_anti")
         lanes = wh.stage("lane_scores", upsert_lanes_by_label(stored, conform_lanes(unknown), run_ts))
         ids = wh.spark.read.parquet(lanes["path"]).select("supplier_id", *LANE)
         orders = conform_orders(project_orders(attach_lane_id(first_line_per_order(clean), ids)))
         orders = orders.withColumn("created_at", F.lit(run_ts).cast("timestamp")).select(*[f.name for f in ORDER_STORE])
-        part = wh.stage("order_store", orders)
-        flagged = score_against_model(wh.spark.read.parquet(part["path"]), forest, stats, offset)
+        part = wh.stage_buckets(orders, "order_store", "order_id", span)
+        flagged = score_against_model(wh.read_staged(part), forest, stats, offset)
         start = wh.read("detections").agg(F.coalesce(F.max("result_id"), F.lit(0))).first()[0]
-        wh.publish({"lane_scores": lanes, "order_store": wh.appended("order_store", part),
+        wh.publish({"lane_scores": lanes, "order_store": wh.extended("order_store", part),
                     "detections": wh.stage_append("detections", detection_rows(flagged, start, run_ts))})
+        compact(wh)
 
     _run(lines.writeStream.foreachBatch(score), checkpoint)
     return wh.read("detections")

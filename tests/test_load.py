@@ -176,3 +176,45 @@ def test_lane_merge_keeps_stored_labels(spark):
     assert sorted(got) == [1, 2, 3]
     assert (got[1].market, got[1].total_orders, float(got[1].avg_delay_days)) == ("Europe", 9, 1.5)
     assert (got[2].total_orders, got[3].market) == (1, "Asia")
+
+
+def folders(wh, name="order_store"):
+    return {int(bucket): parts for bucket, parts in wh.tables()[name]["parts"].items()}
+
+
+def test_load_leaves_untouched_buckets_their_files(spark, tmp_dir):
+    lanes = spark.createDataFrame([(1, "Europe", "West", "Standard", 3, 1.0, 50.0, 2.0)], CLEAN_LANES)
+    wh = Warehouse(spark, tmp_dir)
+    load.load_frames(wh, lanes, orders_df(spark, *[clean_order(order_id=i) for i in (5, 15, 25, 27)]), EARLIER, span=10)
+    before = folders(wh)
+    assert sorted(before) == [0, 1, 2]
+    news = orders_df(spark, clean_order(order_id=27, delay_days=6.0), clean_order(order_id=31))
+    assert load.load_frames(wh, lanes, news, RUN)["order_store"] == 5
+    after = folders(wh)
+    assert sorted(after) == [0, 1, 2, 3] and (after[0], after[1]) == (before[0], before[1]) and after[2] != before[2]
+    got = {r.order_id: (float(r.delay_days), r.created_at.astimezone(dt.timezone.utc)) for r in wh.read("order_store").collect()}
+    assert got == {5: (-1.0, EARLIER), 15: (-1.0, EARLIER), 25: (-1.0, EARLIER), 27: (6.0, EARLIER), 31: (-1.0, RUN)}
+
+
+def test_load_checks_the_buckets_it_writes(spark, tmp_dir):
+    lanes = spark.createDataFrame([(1, "Europe", "West", "Standard", 3, 1.0, 50.0, 2.0)], CLEAN_LANES)
+    wh = Warehouse(spark, tmp_dir)
+    load.load_frames(wh, lanes, orders_df(spark, clean_order(order_id=5), clean_order(order_id=15)), RUN, span=10)
+    version, before = wh.version(), folders(wh)
+    for bad in ([clean_order(order_id=16, supplier_id=9)], [clean_order(order_id=17)] * 2):
+        with pytest.raises(constraints.ConstraintViolation):
+            load.load_frames(wh, lanes, orders_df(spark, *bad), RUN)
+    assert (wh.version(), folders(wh)) == (version, before)
+    # Detections replaced since the last load are checked whole again.
+    lost = spark.createDataFrame([(1, 99)], "result_id long, order_id long")
+    wh.publish({"detections": wh.stage("detections", lost)})
+    with pytest.raises(constraints.ConstraintViolation):
+        load.load_frames(wh, lanes, orders_df(spark, clean_order(order_id=5)), RUN)
+
+
+def test_parts_added_to_buckets_are_read_and_joined(spark, tmp_dir):
+    wh = Warehouse(spark, tmp_dir)
+    wh.publish({"t": wh.stage_buckets(spark.range(0, 30, 10), "t", "id", 10)})
+    wh.publish({"t": wh.extended("t", wh.stage_buckets(spark.range(1, 3), "t", "id", 10))})
+    assert sorted(r.id for r in wh.read("t", [0]).collect()) == [0, 1, 2] and wh.read("t").count() == 5
+    assert wh.crowded_buckets("t", 1) == [0] and wh.read("t", [7]).count() == 0

@@ -2,15 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewatch.functions.dates import parse_timestamp
 from lanewatch.functions.rounding import round_half_even_exact, round_scaled_half_even
 from lanewatch.operators import cleaning, orders as order_ops
 from lanewatch.operators.quantiles import exact_quantiles
-from lanewatch.plans.preprocess import preprocess, run_preprocess
-from lanewatch.schemas import CLEAN_ORDERS
-from lanewatch.sources.csv import read_clean_csv
+from lanewatch.plans.preprocess import ORDERS_OUTPUT, preprocess, run_preprocess, run_preprocess_export
+from lanewatch.schemas import CLEAN_ORDERS, RAW_HEADERS
+from lanewatch.sources.csv import MissingHeaderError, read_clean_csv
 from tests.rows import GOLDEN, lines_frame
 
 
@@ -77,7 +78,7 @@ def test_exact_quantiles_match_numpy(spark):
     values = np.concatenate([rng.normal(size=3000), np.full(500, 1.5), [np.nan] * 7])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").union(
         spark.createDataFrame([(None,)], "v double"))
-    got = exact_quantiles(df, {"v": [0.0, 0.05, 0.5, 0.73, 1.0]}, accuracy=100, max_bracket=50)
+    got = exact_quantiles(df, {"v": [0.0, 0.05, 0.5, 0.73, 1.0]})
     clean = values[~np.isnan(values)]
     for p in [0.0, 0.05, 0.5, 0.73, 1.0]:
         assert got[("v", p)] == np.percentile(clean, p * 100)
@@ -123,11 +124,12 @@ def test_calendar_fields_ignore_session_time_zone(spark):
     assert (o.order_year, o.order_month, o.order_date_str, o.ship_date_str) == (2025, 1, "2025-01-01", "2025-01-31")
 
 
-def test_value_at_rank_needs_no_sorting(spark):
-    from lanewatch.operators.quantiles import value_at_rank
+def test_every_rank_of_extreme_values(spark):
     values = [float("-inf"), -3.0, -3.0, 0.0, 1e-300, 2.5, 2.5, 7e200, float("inf")]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    assert [value_at_rank(df, F.col("v"), i) for i in range(len(values))] == values
+    df = spark.createDataFrame([(v, None) for v in values], "v double, none double").repartition(5)
+    ranks = [i / (len(values) - 1) for i in range(len(values))]
+    got = exact_quantiles(df, {"none": [0.5], "v": ranks})
+    assert [got["v", p] for p in ranks] == values and got["none", 0.5] is None
 
 
 def test_second_incremental_run_takes_only_new_lines(spark, tmp_dir):
@@ -137,3 +139,48 @@ def test_second_incremental_run_takes_only_new_lines(spark, tmp_dir):
         lines_frame(spark, rows[:n]).write.parquet(f"{tmp_dir}/{folder}/order_lines.parquet")
     runs = [preprocess_exports_since(spark, f"{tmp_dir}/{folder}", f"{tmp_dir}/state") for folder in ("early", "late")]
     assert [sorted(r.order_id for r in run.collect()) for run in runs] == [[1, 2], [3]]
+
+
+# -- raw exports -------------------------------------------------------------------
+
+def write_export(path, header, rows, newline="\n"):
+    """A Latin-1 CSV export (all values made up)."""
+    import csv
+    with open(path, "w", encoding="latin-1", errors="replace", newline="") as file:
+        csv.writer(file, lineterminator=newline).writerows([header, *rows])
+
+
+def test_raw_export_equals_the_same_lines_as_a_table(spark, tmp_dir):
+    """53 columns, in another order in each file, with quoted line breaks, quotes and accents."""
+    import os
+    import random
+    golden = [{"product_name": name, "customer_segment": "Consumer", **line} for name, line in zip(
+        ['Brake\npad, "big"', " Kühler  ", "Größe\r\n2", "a", "b", "c"], GOLDEN)]
+    table = lines_frame(spark, golden)
+    rows = [r.asDict() for r in table.orderBy("file_row").collect()]
+    os.makedirs(f"{tmp_dir}/export")
+    draw = random.Random(1)
+    for k, (part, newline) in enumerate([(rows[:2], "\n"), (rows[2:], "\r\n")]):
+        columns = [*RAW_HEADERS, *[f"Other {i}" for i in range(34)], "market"]
+        draw.shuffle(columns)
+        values = [["" if (v := r[RAW_HEADERS[c]] if c in RAW_HEADERS else draw.choice(["x\ny", "NA", "7"])) is None else v
+                   for c in columns] for r in part]
+        write_export(f"{tmp_dir}/export/part-{k}.csv", columns, values, newline)
+    got = run_preprocess_export(spark, f"{tmp_dir}/export", f"{tmp_dir}/out")
+    run_preprocess(table, f"{tmp_dir}/table")
+    want = read_clean_csv(spark, f"{tmp_dir}/table/{ORDERS_OUTPUT}", CLEAN_ORDERS).collect()
+    assert sorted(read_clean_csv(spark, f"{tmp_dir}/out/{ORDERS_OUTPUT}", CLEAN_ORDERS).collect()) == sorted(want)
+    assert "Brake\npad, \"big\"" in {r.product_name for r in want} and got["absent_headers"] == []
+    assert (got["dropped_missing_fields"], got["dropped_bad_dates"]) == (1, 1)
+
+
+def test_export_without_some_columns(spark, tmp_dir):
+    line = {h: v for h, v in zip(RAW_HEADERS, [7, "1/31/2018 22:56", "2/3/2018 22:56", 3, 4, 0, "Late", 2, 0.1])}
+    write_export(f"{tmp_dir}/few.csv", list(line), [line.values()])
+    report = run_preprocess_export(spark, f"{tmp_dir}/few.csv", f"{tmp_dir}/out")
+    assert report["absent_headers"] == list(RAW_HEADERS)[9:] and report["orders"] == 1
+    row = read_clean_csv(spark, f"{tmp_dir}/out/{ORDERS_OUTPUT}", CLEAN_ORDERS).first()
+    assert (row.order_id, row.quantity, row.market, row.profit_ratio) == (7, 2.0, "Unknown", None)
+    write_export(f"{tmp_dir}/none.csv", ["order id"], [[7]])
+    with pytest.raises(MissingHeaderError):
+        run_preprocess_export(spark, f"{tmp_dir}/none.csv", f"{tmp_dir}/none")

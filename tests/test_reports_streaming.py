@@ -114,3 +114,48 @@ def test_status_upsert_latest_export_wins(spark, data_root, tmp_dir):
         assert got[r.order_id].delay_days == r.delay_days and got[r.order_id].delivery_status == r.delivery_status
     stored = read_table(spark, d, "order_store").count()
     assert len(got) >= stored
+
+
+def test_status_batches_leave_untouched_buckets_their_files(spark, data_root, tmp_dir):
+    from lanewatch.sources.warehouse import Warehouse
+    from tests.rows import lines_frame
+    stored = read_table(spark, f"{data_root}/sf0.001", "order_store")
+    first = stored.agg(F.min("order_id")).first()[0]
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    wh.publish({"order_store": wh.stage("order_store", stored)})
+    wh.split("order_store", "order_id", 100)
+    before = wh.tables()["order_store"]["parts"]
+    line = dict(order_id=first, order_date="d", ship_date="d", ship_days_real=9.0, ship_days_sched=2.0, quantity=1.0)
+    lines_frame(spark, [line]).coalesce(1).write.parquet(f"{tmp_dir}/data/order_lines.parquet")
+    stream = streaming.order_line_stream(spark, f"{tmp_dir}/data")
+    got = {r.order_id: r.delay_days for r in streaming.run_order_status_upsert(stream, wh, f"{tmp_dir}/cp").collect()}
+    after = wh.tables()["order_store"]["parts"]
+    assert [b for b in before if before[b] != after[b]] == [str(first // 100)] and before.keys() == after.keys()
+    assert got[first] == 7 and len(got) == stored.count() == wh.read("order_store").count()
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Auckland"])
+def test_months_close_alike_in_every_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        months = spark.createDataFrame([(2026, 1), (2025, 12), (2024, 2)], "order_year int, order_month int")
+        closes = [r[0] for r in months.select(F.unix_seconds(streaming.month_close(30))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    import datetime as dt
+    firsts = [dt.datetime(*d, tzinfo=dt.timezone.utc) for d in ((2026, 2, 1), (2026, 1, 1), (2024, 3, 1))]
+    assert closes == [int((d + dt.timedelta(days=30)).timestamp()) for d in firsts]
+
+
+def test_crowded_buckets_are_joined(spark, tmp_dir):
+    from lanewatch.sources.warehouse import Warehouse
+    wh = Warehouse(spark, tmp_dir)
+    ids = spark.range(3).withColumnRenamed("id", "order_id")
+    wh.publish({"order_store": wh.stage_buckets(ids, "order_store", "order_id", 100), "detections": wh.stage("detections", ids)})
+    for _ in range(3):
+        wh.publish({"order_store": wh.extended("order_store", wh.stage_buckets(ids, "order_store", "order_id", 100)),
+                    "detections": wh.stage_append("detections", ids)})
+    streaming.compact(wh, max_parts=2)
+    assert len(wh.tables()["order_store"]["parts"]["0"]) == 1 and isinstance(wh.tables()["detections"]["path"], str)
+    assert wh.read("order_store").count() == wh.read("detections").count() == 12
