@@ -15,6 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lanewatch.operators import constraints, conform, lanes as lane_ops, upsert as up
+from lanewatch.operators.cleaning import clean_order_lines
+from lanewatch.operators.history import delivery_history
 from lanewatch.plans.common import DEFAULT_RUN_TS, warehouse_over
 from lanewatch.plans.preprocess import LANES_OUTPUT, ORDERS_OUTPUT, preprocess, run_preprocess
 from lanewatch.schemas import (
@@ -163,6 +165,12 @@ def reconcile_store_with_export(spark: SparkSession, data_dir: str) -> DataFrame
                      conform.conform_orders(_fresh(spark, data_dir).orders))
 
 
+def order_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery state of the stored and newly exported orders, with its period."""
+    clean = clean_order_lines(read_table(spark, data_dir, "order_lines"), medians={}).lines
+    return delivery_history(read_table(spark, data_dir, "order_store"), clean)
+
+
 def lane_id_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lane_ops.lane_id_shifts(_fresh(spark, data_dir).lanes, read_table(spark, data_dir, "lane_scores"))
 

@@ -260,3 +260,23 @@ SELECT l.supplier_id, l.market, l.order_region, l.shipping_mode, coalesce(p.orde
        coalesce(p.flagged, 0) AS flagged, CASE WHEN p.orders > 0 THEN p.flagged * 100.0 / p.orders END AS flagged_pct,
        p.worst AS worst_score
 FROM lane_scores l LEFT JOIN per p USING (supplier_id)"""
+
+DELIVERY_HISTORY_SQL = "WITH " + CLEAN_LINES_CTE + """,
+states AS (
+  SELECT order_id, created_at AS known_at, delay_days, is_delayed, late_delivery_risk, delivery_status FROM order_store
+  UNION ALL
+  SELECT order_id, extracted_at, CAST(delay_days AS DECIMAL(10, 2)), is_delayed, coalesce(late_delivery_risk, 0), left(delivery_status, 50)
+  FROM clean LEFT JOIN (SELECT order_id, created_at FROM order_store) AS s USING (order_id)
+  WHERE s.created_at IS NULL OR extracted_at > s.created_at
+  QUALIFY row_number() OVER (PARTITION BY order_id, extracted_at ORDER BY file_row, line_id) = 1
+),
+compared AS (
+  SELECT *, lag(known_at) OVER w AS before,
+         (delay_days, is_delayed, late_delivery_risk, delivery_status) IS NOT DISTINCT FROM
+         (lag(delay_days) OVER w, lag(is_delayed) OVER w, lag(late_delivery_risk) OVER w, lag(delivery_status) OVER w) AS same
+  FROM states WINDOW w AS (PARTITION BY order_id ORDER BY known_at)
+)
+SELECT order_id, row_number() OVER w AS version, known_at AS valid_from, lead(known_at) OVER w AS valid_to,
+       delay_days, is_delayed, late_delivery_risk, delivery_status
+FROM compared WHERE before IS NULL OR NOT same WINDOW w AS (PARTITION BY order_id ORDER BY known_at)
+"""

@@ -41,6 +41,7 @@ STORED_CASES = [
     (reports.report_risk_summary, R.RISK_SUMMARY_SQL),
     (reports.anomaly_feature_profile, R.FEATURE_PROFILE_SQL),
     (detect.normalize_anomaly_scores, R.NORMALIZED_SCORES_SQL),
+    (load.order_delivery_history, R.DELIVERY_HISTORY_SQL),
     (load.store_row_counts, R.STORE_ROW_COUNTS_SQL),
     (load.check_store_constraints, R.STORE_VIOLATIONS_SQL),
     (detect.scan_order_features, R.ORDER_FEATURES_SQL),

@@ -218,3 +218,39 @@ def test_parts_added_to_buckets_are_read_and_joined(spark, tmp_dir):
     wh.publish({"t": wh.extended("t", wh.stage_buckets(spark.range(1, 3), "t", "id", 10))})
     assert sorted(r.id for r in wh.read("t", [0]).collect()) == [0, 1, 2] and wh.read("t").count() == 5
     assert wh.crowded_buckets("t", 1) == [0] and wh.read("t", [7]).count() == 0
+
+
+def test_catch_up_equals_punctual_loads_and_resumes(spark, tmp_dir, monkeypatch):
+    """Three monthly exports: an order comes again with news, a lane is new, one line came at a month's last instant."""
+    from lanewatch.plans import catch_up as C
+    from tests.rows import lines_frame
+    utc = dt.timezone.utc
+    line = dict(order_date="1/31/2018 22:56", ship_date="2/3/2018 22:56", ship_days_sched=4.0, order_region="West", shipping_mode="First")
+    lines = lines_frame(spark, [
+        dict(line, order_id=1, ship_days_real=3.0, quantity=1.0, market="Europe", extracted_at=dt.datetime(2026, 1, 31, 23, 59, 59, tzinfo=utc)),
+        dict(line, order_id=2, ship_days_real=6.0, quantity=None, market="Europe", extracted_at=dt.datetime(2026, 2, 1, tzinfo=utc)),
+        dict(line, order_id=1, ship_days_real=9.0, quantity=7.0, market="Africa", extracted_at=dt.datetime(2026, 2, 9, tzinfo=utc)),
+        dict(line, order_id=3, ship_days_real=4.0, quantity=2.0, market="Africa", extracted_at=dt.datetime(2026, 4, 9, tzinfo=utc))])
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    load_month = C.load_month
+
+    def stops_in_april(work, month_lines, month, base):
+        if month % 12 == 3:
+            raise RuntimeError("stopped")
+        load_month(work, month_lines, month, base)
+
+    monkeypatch.setattr(C, "load_month", stops_in_april)
+    with pytest.raises(RuntimeError, match="stopped"):
+        C.catch_up(wh, lines, f"{tmp_dir}/work")
+    assert wh.read("order_store").count() == 0
+    loaded = []
+    monkeypatch.setattr(C, "load_month", lambda work, rows, month, base: (loaded.append(month % 12 + 1), load_month(work, rows, month, base)))
+    C.catch_up(wh, lines, f"{tmp_dir}/work")
+    assert loaded == [4]
+    got = {r.order_id: (r.supplier_id, float(r.delay_days), r.quantity, r.created_at.astimezone(utc)) for r in wh.read("order_store").collect()}
+    assert got == {1: (1, 5.0, 1, dt.datetime(2026, 2, 1, tzinfo=utc)), 2: (1, 2.0, 7, dt.datetime(2026, 3, 1, tzinfo=utc)),
+                   3: (2, 0.0, 2, dt.datetime(2026, 5, 1, tzinfo=utc))}
+    assert {r.market: r.supplier_id for r in wh.read("lane_scores").collect()} == {"Europe": 1, "Africa": 2}
+    version = wh.version()
+    C.catch_up(wh, lines, f"{tmp_dir}/work")
+    assert wh.version() == version
