@@ -50,7 +50,9 @@ def load_month(work: Warehouse, lines: DataFrame, month: int, base: int) -> None
     fresh = preprocess(lines)
     lanes = work.stage("lane_scores", up.upsert_lanes_by_label(work.read("lane_scores"), conform_lanes(fresh.lanes), run_ts))
     merged_lanes = work.read_staged(lanes)
-    orders, merged, buckets = stage_order_merge(work, with_stored_lane_ids(fresh.orders, merged_lanes), run_ts)
+    # Written once, as the merge first asks for their buckets.
+    linked = work.read_staged(work.stage("month_orders", with_stored_lane_ids(fresh.orders, merged_lanes)))
+    orders, merged, buckets = stage_order_merge(work, linked, run_ts)
     constraints.assert_no_violations(load_violations(work, merged_lanes, merged, buckets))
     work.publish({"lane_scores": {**lanes, "checked": True}, "detections": {**work.tables()["detections"], "checked": True},
                   "order_store": {**orders, "checked": True, "month": month, "base": base}})
