@@ -12,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,14 @@ class LanguageModels:
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k not in ("slots", "known")}
 
+    @contextmanager
+    def for_task(self) -> Iterator[LanguageModels]:
+        """The models for one task. Grams looked up are forgotten at its end, as a worker outlives its tasks."""
+        try:
+            yield self
+        finally:
+            self.__dict__ = self.__getstate__()
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """Bits that each language's model needs for the last symbol of each gram."""
         out = np.empty((len(grams), len(self.names)), np.float32)
@@ -186,10 +195,11 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     draft = spark.sparkContext.broadcast(learned)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
-            symbols, _, bits = draft.value.entropies(batch.column("text"))
-            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "symbols": symbols.astype(np.int64),
-                                              "bits": pa.array(list(bits), pa.list_(pa.float64()))})
+        with draft.value.for_task() as models:
+            for batch in steps(batches, "text"):
+                symbols, _, bits = models.entropies(batch.column("text"))
+                yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "symbols": symbols.astype(np.int64),
+                                                  "bits": pa.array(list(bits), pa.list_(pa.float64()))})
 
     tried = (sample.where("kept_out").select("lang", "text")
              .mapInArrow(measure, "lang string, symbols long, bits array<double>").where("symbols > 0").toPandas())
@@ -226,9 +236,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None, key: str
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *_verdicts(shared.value, batch.column("text"))],
-                                             ["key", "lang_pred", "score", "rejected"])
+        with _for_task(shared.value) as own:
+            for batch in steps(batches, "text"):
+                yield pa.RecordBatch.from_arrays([batch.column("key"), *_verdicts(own, batch.column("text"))],
+                                                 ["key", "lang_pred", "score", "rejected"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -241,12 +252,17 @@ def keep_identified(docs: DataFrame, models: LanguageModels | None, text: str =
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, text):
-            yield batch.filter(pa.array(~np.array(_verdicts(shared.value, batch.column(text))[2].to_pylist(), bool)))
+        with _for_task(shared.value) as own:
+            for batch in steps(batches, text):
+                yield batch.filter(pa.array(~np.array(_verdicts(own, batch.column(text))[2].to_pylist(), bool)))
 
     return docs.mapInArrow(keep, docs.schema)
 
 
+def _for_task(models: LanguageModels | None):
+    return nullcontext() if models is None else models.for_task()
+
+
 def _verdicts(models: LanguageModels | None, texts: pa.Array) -> list[pa.Array]:
     if models is None:
         n = len(texts)

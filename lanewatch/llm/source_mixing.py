@@ -107,11 +107,11 @@ def plan_mix(blocks: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix(), key: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """``docs``, with all columns, each row as often as its source's weight asks for, and a column ``pass`` from 1."""
+                source: str = "source", number: str = "pass") -> DataFrame:
+    """``docs``, with all columns, each row as often as its source's weight asks for, and a column ``number`` from 1."""
     plan = written(plan_mix(written(source_tokens(docs, key, text, source), "blocks"), mix), "mix")
     plan = plan.select(F.col("source").alias("__source"), F.col("passes").alias("__passes"), F.col("cut").alias("__cut"))
     turn = F.xxhash64(F.lit(mix.seed), F.col(source), _block(F.col(key)))
     copies = F.col("__passes") + F.coalesce((turn <= F.col("__cut")).cast("int"), F.lit(0))
     mixed = docs.join(plan, F.col(source).eqNullSafe(F.col("__source"))).withColumn("__copies", copies).where("__copies > 0")
-    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "__copies")).alias("pass"))
+    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "__copies")).alias(number))

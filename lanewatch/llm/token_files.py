@@ -27,7 +27,7 @@ from lanewatch.llm.arrow_text import steps
 FRAME = 6_000_000
 #: Text bytes of one output file, about.
 FILE_BYTES = 32 << 20
-#: Words whose ids a worker remembers.
+#: Words whose ids a task remembers.
 REMEMBERED = 300_000
 _MARKS = string.punctuation.replace("'", "")
 _ODD = re.compile("[\x1c-\x1fΣİ]")
@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key:
     each other. ``tokenizer`` is a file that every executor can open.
     """
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)  # of this task, as a worker outlives its tasks
         part, number, before, waiting = TaskContext.get().partitionId(), 0, 0, 0
         keys, ids = [], []
 
@@ -118,16 +118,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key:
      .write.option("compression", "none").parquet(path))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer and worker, so that tasks share the words it remembers."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
-
-
 def _texts(frame: dict) -> tuple[list, np.ndarray, np.ndarray]:
     """Keys, ids and bounds of a frame's texts."""
     ids = range_coder.decode(frame["ranked"], [(b["size"], b["crc32"], b["code"]) for b in frame["blocks"]])
