@@ -5,7 +5,9 @@ hold it, less the further up they are. Points count less where much of the text
 is links. The element with the most points is kept, or the ``article`` or
 ``main`` around it, together with those of its siblings that score well too.
 Navigation, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments never count and are left out wherever they stand.
+and reader comments never count and are left out wherever they stand. What still
+counts is an article inside a form or a menu, as some pages are one form and others
+forget to end a menu, and the headings in an article's own header.
 """
 
 from __future__ import annotations
@@ -45,7 +47,17 @@ UNWANTED_WORDS = frozenset(
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget complementary contentinfo search notice cookie "
     "cookies consent gdpr alert popup modal overlay newsletter subscribe signup login form comment comments disqus reply "
     "replies share sharing social related recommended pagination pager".split())
+#: Words that make a class tell of a state or a list found, as in has-sidebar, and not of what the element is.
+STATE_WORDS = frozenset("has no with without is open closed enabled disabled results".split())
 WORD = re.compile(r"[a-z]+")
+SENTENCE_ENDS = frozenset(".!?\u2026\u3002")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A form or menu without an article is a text if it has this many more characters outside links than in them.
+LEAST_IN_FORM = 80
+#: How far an element is left out: not, as a form or menu, as an article's header, or with all it holds.
+INSIDE, IN_FORM, IN_TITLE, OUTSIDE = range(4)
+#: Elements that count again inside one that is left out.
+REOPENED = {IN_FORM: frozenset(("article", "main")), IN_TITLE: HEADINGS}
 
 
 def _unwanted(tag: str, attributes: str) -> bool:
@@ -53,16 +65,18 @@ def _unwanted(tag: str, attributes: str) -> bool:
         return True
     if tag in ("html", "body", "article", "main") and "comment" not in attributes:
         return False
-    return any(not UNWANTED_WORDS.isdisjoint(WORD.findall("".join(m[1:]).lower())) for m in ATTRIBUTE.findall(attributes))
+    names = (WORD.findall(name) for m in ATTRIBUTE.findall(attributes) for name in "".join(m[1:]).lower().split())
+    return any(not UNWANTED_WORDS.isdisjoint(words) and STATE_WORDS.isdisjoint(words) for words in names)
 
 
 class _Tree:
     """Elements of a page by number: the parent of each, and the text blocks in page order."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, forms: bool = False):
+        self.forms = forms  # whether the text of forms and menus counts
         self.tags, self.parents = ["html"], [-1]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of it in links
-        self.stack = [(0, "html", False, False)]  # element, tag, left out, link
+        self.stack = [(0, "html", INSIDE, False)]  # element, tag, how far it is left out, link
         self.pieces: list[str] = []
         self.linked = 0
         at = 0
@@ -106,18 +120,27 @@ class _Tree:
             return
         if tag in ("html", "body"):
             return
-        left_out = _unwanted(tag, attributes)
+        left_out = self._left_out(tag, attributes)
         if tag in BLOCKS or left_out:
             self._close({"p"}, BLOCKS - {"p"})
             self._flush()
         if tag in ENDED_BY:
             self._close(*ENDED_BY[tag])
         element, _, outside, link = self.stack[-1]
+        if tag in REOPENED.get(outside, ()):
+            outside = INSIDE
         if tag in BLOCKS:
             self.tags.append(tag)
             self.parents.append(element)
             element = len(self.tags) - 1
-        self.stack.append((element, tag, outside or left_out, link or tag == "a"))
+        self.stack.append((element, tag, max(outside, left_out), link or tag == "a"))
+
+    def _left_out(self, tag: str, attributes: str) -> int:
+        if tag in ("form", "nav"):
+            return INSIDE if self.forms else IN_FORM
+        if tag == "header" and any(s[1] in ("article", "main") for s in self.stack):
+            return IN_TITLE
+        return OUTSIDE if _unwanted(tag, attributes) else INSIDE
 
     def _end(self, tag: str, _: str) -> None:
         self._close({tag}, frozenset() if tag in BLOCKS or tag in UNWANTED_ELEMENTS else BLOCKS)
@@ -128,6 +151,14 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = _Tree(html)
+    if tree.blocks:
+        return _best_text(tree)
+    tree = _Tree(html, forms=True)
+    unlinked = sum(len(text) - 2 * linked for _, text, linked in tree.blocks)
+    return _best_text(tree) if unlinked >= LEAST_IN_FORM else ""
+
+
+def _best_text(tree: _Tree) -> str:
     n = len(tree.tags)
     points, length, linked = [0.0] * n, [0] * n, [0] * n
     for element, text, in_links in tree.blocks:
@@ -146,9 +177,11 @@ def main_text(html: str | None) -> str:
         if tree.tags[around] in ("article", "main"):
             best = around
         around = tree.parents[around]
+    ends = {element: text[-1] for element, text, _ in tree.blocks}
     kept = {best} | {i for i in range(1, n) if best and tree.parents[i] == tree.parents[best] and length[i]
                      and (scores[i] >= max(10, 0.2 * scores[best])
-                          or tree.tags[i] in PARAGRAPHS and length[i] > 80 and linked[i] < 0.25 * length[i])}
+                          or tree.tags[i] in PARAGRAPHS and length[i] > 80 and linked[i] < 0.25 * length[i]
+                          or not linked[i] and (tree.tags[i] in HEADINGS and i < best or tree.tags[i] == "p" and ends.get(i, "") in SENTENCE_ENDS))}
     for i in range(1, n):  # parents come before their children
         if tree.parents[i] in kept:
             kept.add(i)
