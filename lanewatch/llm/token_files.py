@@ -77,8 +77,9 @@ class WordEncoder:
                 for text, words in zip(texts, split)]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text") -> None:
-    """Encode each whole text, append ``end``, and write all ids to ``path`` in ascending order of ``key``.
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text",
+                      order: str | None = None) -> None:
+    """Encode each whole text, append ``end``, and write all ids to ``path`` in ascending order of ``order``, or else of ``key``.
 
     Null and empty texts have only the end id. Rows that share a key stand next to
     each other. ``tokenizer`` is a file that every executor can open.
@@ -110,10 +111,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key:
         if ids:
             yield frame()
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(order or key).alias("order"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     kind = rows.schema["key"].dataType.simpleString()
-    (rows.repartitionByRange(1 + size // FILE_BYTES, "key").sortWithinPartitions("key")
+    (rows.repartitionByRange(1 + size // FILE_BYTES, "order").sortWithinPartitions("order").select("key", "text")
      .mapInArrow(frames, f"part int, frame int, before long, keys array<{kind}>, sizes array<int>, ranked binary, blocks {BLOCKS}")
      .write.option("compression", "none").parquet(path))
 
