@@ -4,8 +4,13 @@ Texts with equal sets are joined first and only one of them goes on. Two sets ca
 only be similar enough if they agree on a signature of their prefixes, which take
 rare shingles first. A rare shingle is a signature by itself; frequent ones are
 dealt into classes, and pairs from a class are. Prefixes are extended so that each
-class can lose one shingle. Texts that share a signature are compared in full:
-first each with one leader, and then all those that this left apart.
+class can lose one shingle.
+
+Texts that share a signature form a list, and each is compared in full with the
+list's leader. If two texts of a list are linked, but one of them not to the leader,
+then they share a shingle that the leader lacks, or the other is shorter than the
+leader. So long lists are divided by such shingles until they are short, and only the
+texts of short lists are compared with each other.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from itertools import combinations, count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm.arrow_text import steps, text_bytes, written
@@ -32,6 +37,8 @@ FREQUENT = 0.0005
 COUNTED = 2_500_000
 #: A text's row number lies below these bits; its rare shingles, counted up to a limit, lie above them.
 ROW_BITS, MOST_RARE = 48, (1 << 15) - 1
+#: Texts in lists up to this length are compared with each other; longer lists are divided first.
+SHORT_LIST = 128
 #: Tables of ids up to this size go to every executor; larger ones are joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -241,6 +248,93 @@ def _similar(docs: DataFrame, ids: DataFrame, pairs: DataFrame) -> DataFrame:
     return written(pairs.join(right, "b").join(left, "a").where(close).select("a", "b"), "similar")
 
 
+def _turn() -> Column:
+    """Orders texts by rare shingles, then by row: the first of a list is most like the others."""
+    return F.shiftleft(F.least("rare", F.lit(MOST_RARE)), ROW_BITS).bitwiseOR(F.col("row"))
+
+
+def _lists(entries: DataFrame) -> DataFrame:
+    """(signature, row, leader, n) for entries (turn, signature) of lists with two texts or more, stored."""
+    same = Window.partitionBy("signature")
+    listed = entries.withColumns({"n": F.count("*").over(same), "leader": F.min("turn").over(same)}).where("n > 1")
+    row = lambda turn: F.col(turn).bitwiseAND((1 << ROW_BITS) - 1)
+    return written(listed.select("signature", row("turn").alias("row"), row("leader").alias("leader"), "n"), "lists")
+
+
+def _possible(signature: Column) -> Column:
+    """Whether sizes allow a link of (size, common) and (b_size, b_common).
+
+    Texts that meet only by frequent shingles share no rare one, as those of both are all listed.
+    """
+    size, other = F.col("size"), F.col("b_size")
+    return ((100 * size >= SIMILAR * other) & (100 * other >= SIMILAR * size)
+            & ((signature % 2 == 0) | ((100 + SIMILAR) * F.least("common", "b_common") >= SIMILAR * (size + other))))
+
+
+def _sizes(described: DataFrame, row: str, prefix: str = "") -> DataFrame:
+    return described.select(F.col("row").alias(row), F.col("size").alias(prefix + "size"), (F.col("size") - F.col("rare")).alias(prefix + "common"))
+
+
+def _led(lists: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) of each leader with the texts of its lists."""
+    pairs = lists.where("row != leader").join(_sizes(described, "row"), "row").join(_sizes(described, "leader", "b_"), "leader")
+    return pairs.where(_possible(F.col("signature"))).select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct()
+
+
+def _placed(lists: DataFrame, groups: DataFrame, described: DataFrame) -> DataFrame:
+    """``lists`` with the groups of texts and leaders, and sizes, stored; without lists whose texts are all in one group."""
+    leading = groups.select(F.col("id").alias("leader"), F.col("component").alias("lead_group"))
+    placed = (lists.join(groups, lists.row == groups.id, "left").join(leading, "leader", "left")
+              .select("signature", "row", "leader", "n", F.coalesce("component", "row").alias("group"), F.coalesce("lead_group", "leader").alias("lead_group")))
+    placed = written(placed, "placed")
+    open_lists = placed.where(F.col("group") != F.col("lead_group")).select("signature").distinct()
+    return written(placed.join(open_lists, "signature", "left_semi").join(_sizes(described, "row"), "row"), "placed")
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """The pairs (a, b) of short lists of which one text at least is not in its leader's group."""
+    apart = placed.where(F.col("group") != F.col("lead_group")).select(
+        "signature", F.col("row").alias("b"), F.col("group").alias("b_group"), F.col("size").alias("b_size"), F.col("common").alias("b_common"))
+    others = placed.where("row != leader")
+    return (others.join(apart, "signature").where((F.col("group") != F.col("b_group")) & _possible(F.col("signature")))
+            .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
+
+
+def _divide(docs: DataFrame, described: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New lists for the texts of long ones, and pairs (a, b) that may be linked without sharing one.
+
+    A new list holds the texts that share a shingle which their leader lacks. Two
+    linked texts that share none have all they share in the leader. Then one of them
+    is in the leader's group already, or the other is shorter than the leader.
+    """
+    members = written(placed.select("leader", "row", "size", "group", (F.col("group") != F.col("lead_group")).alias("apart")).distinct(), "members")
+    named = members.select(F.explode(F.array("leader", "row")).alias("row")).distinct()
+    sets = _sets(docs, written(described.select("row", "key", "mark").join(named, "row", "left_semi"), "wanted"))
+    leaders = sets.select(F.col("row").alias("leader"), F.col("shingles").alias("led"))
+    outside = F.sort_array(F.array_except("shingles", "led"))
+    # All but a fifth of a text is shared by any that is linked to it, so the first shared one is among these.
+    added = F.slice("outside", 1, (F.col("size") - F.ceil(SIMILAR * F.col("size") / 100) + 1).cast("int"))
+    members = written(members.where("row != leader").join(sets, "row").join(leaders, "leader")
+                      .select("leader", "row", "size", "group", "apart", F.size("led").alias("lead_size"), outside.alias("outside"))
+                      .withColumns({"within": F.col("size") - F.size("outside"), "added": added}).drop("outside"), "members")
+    entries = members.select("row", "group", "apart", "leader", F.explode("added").alias("shingle"))
+    entries = entries.select("row", "group", "apart", F.xxhash64("leader", "shingle").bitwiseAND(~1).alias("signature"))
+    mixed = (entries.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("apart").alias("apart"))
+             .where("apart and low != high").select("signature"))
+    entries = entries.select("row", "signature").join(mixed, "signature", "left_semi").join(described.select("row", "rare"), "row")
+    within = members.select("leader", "row", "size", "group", "apart", "lead_size", "within")
+    apart = within.where("apart").select("leader", F.col("row").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("b_group"), F.col("within").alias("b_within"))
+    inside = (100 + SIMILAR) * F.least("within", "b_within") >= SIMILAR * (F.col("size") + F.col("b_size"))
+    shorter = (within.where("size < lead_size").join(apart, "leader").where((F.col("group") != F.col("b_group")) & inside)
+               .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
+    return _lists(entries.select(_turn().alias("turn"), "signature")), shorter
+
+
+def _compare(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The linked ones of ``pairs`` (a, b), stored."""
+    return _similar(docs, described.select("row", "key", "mark"), _screen(written(pairs, "pairs"), described))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for each text.
 
@@ -253,35 +347,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = written(described.where("size > 0").groupBy("digest")
                      .agg(F.min(F.struct("rare", "row")).alias("first"), F.count("*").alias("n")).select("digest", "first.row"), "copies")
     single = described.where("size > 1").join(copies.select("row"), "row", "left_semi")
-    turn = F.shiftleft(F.least("rare", F.lit(MOST_RARE)), ROW_BITS).bitwiseOR(F.col("row"))
-    same = Window.partitionBy("signature")
-    listed = single.select(turn.alias("turn"), F.explode(F.array_distinct("signatures")).alias("signature"))
-    listed = listed.withColumns({"n": F.count("*").over(same), "leader": F.min("turn").over(same)}).where("n > 1")
-    row = lambda turn: F.col(turn).bitwiseAND((1 << ROW_BITS) - 1)
-    lists = written(listed.select("signature", row("turn").alias("row"), row("leader").alias("leader")), "lists")
-    sizes = described.select(F.col("row").alias("sized"), "size", (F.col("size") - F.col("rare")).alias("common"))
-    # Texts that meet only by frequent shingles share no rare one, as those of both are all listed.
-    possible = ((100 * F.col("size") >= SIMILAR * F.col("b_size")) & (100 * F.col("b_size") >= SIMILAR * F.col("size"))
-                & ((F.col("signature") % 2 == 0) | ((100 + SIMILAR) * F.least("common", "b_common") >= SIMILAR * (F.col("size") + F.col("b_size")))))
-    other = sizes.withColumnsRenamed({"sized": "b_sized", "size": "b_size", "common": "b_common"})
-
-    ids = described.select("row", "key", "mark")
-    led = lists.where("row != leader").join(sizes, F.col("row") == F.col("sized")).join(other, F.col("leader") == F.col("b_sized"))
-    met = written(led.where(possible).select(F.col("leader").alias("a"), F.col("row").alias("b")).distinct(), "pairs")
-    links = _similar(docs, ids, _screen(met, described))
+    lists = _lists(single.select(_turn().alias("turn"), F.explode(F.array_distinct("signatures")).alias("signature")))
+    links = _compare(docs, described, _led(lists, described))
     groups = connected_components(links)
-    # Texts that stand apart from their leader's group are compared with all others on their lists.
-    leading = groups.select(F.col("id").alias("leader"), F.col("component").alias("lead_group"))
-    placed = (lists.join(groups, lists.row == groups.id, "left").join(leading, "leader", "left")
-              .select("signature", "row", F.coalesce("component", "row").alias("group"), F.coalesce("lead_group", "leader").alias("lead_group"))
-              .join(sizes, F.col("row") == F.col("sized")).drop("sized"))
-    apart = placed.where(F.col("group") != F.col("lead_group")).select(
-        "signature", F.col("row").alias("b"), F.col("group").alias("b_group"), F.col("size").alias("b_size"), F.col("common").alias("b_common"))
-    rest = (placed.join(apart, "signature").where((F.col("group") != F.col("b_group")) & possible)
-            .select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
-    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _similar(docs, ids, _screen(rest.join(met, ["a", "b"], "left_anti"), described))
-    groups = connected_components(links.union(more)) if more.limit(1).count() else groups
+    while lists.limit(1).count():
+        placed = _placed(lists, groups, described)
+        lists, shorter = _divide(docs, described, placed.where(F.col("n") > SHORT_LIST))
+        apart = _apart(placed.where(F.col("n") <= SHORT_LIST))
+        more = _compare(docs, described, apart.union(shorter).union(_led(lists, described)).distinct())
+        if more.limit(1).count():
+            links = links.union(more)
+            groups = connected_components(links)
     copies = copies.join(groups, copies.row == groups.id, "left").select("digest", F.coalesce("component", "row").alias("group"))
     members = described.select("row", "key", "size", "digest").join(copies, "digest", "left").select(
         "key", "size", F.when(F.col("size") > 0, F.col("group")).otherwise(-1 - F.col("row")).alias("group"))
