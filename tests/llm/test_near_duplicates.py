@@ -49,3 +49,17 @@ def test_large_groups_of_edited_copies(spark, monkeypatch, short_list):
     expected = _groups(texts)
     assert len({*expected.values()}) > 20
     assert {r.doc_id: r.component_id for r in found} == expected and len(found) == len(texts)
+
+
+def test_phrases_of_unrelated_texts_cause_few_comparisons(spark, monkeypatch):
+    compared = []
+    compare = near_duplicates._compare
+    monkeypatch.setattr(near_duplicates, "_compare", lambda docs, described, pairs: compared.append(pairs.count()) or compare(docs, described, pairs))
+    random_ = random.Random(5)
+    word = lambda: f"w{random_.randrange(10 ** 9)}"
+    phrases = [" ".join(word() for _ in range(7)) for _ in range(40)]
+    texts = [(i, " ".join(" ".join([phrases[(i * 7 + k * k) % 40], *(word() for _ in range(40))]) for k in range(5))) for i in range(150)]
+    texts.append((150, texts[0][1] + " end"))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == _groups(texts)
+    assert sum(compared) < 200
