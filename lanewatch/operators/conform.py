@@ -46,10 +46,11 @@ def conform_orders(orders: DataFrame) -> DataFrame:
     return orders.select(*cols)
 
 
-def conform_lanes(lanes: DataFrame) -> DataFrame:
-    """The lane scorecard in the stored lane schema (without ``created_at``); strict."""
+def conform_lanes(lanes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The lane scorecard in the stored lane schema (without ``created_at``); strict. Columns in ``keep`` stay as they are."""
     t = {f.name: f.dataType for f in lanes.schema}
     return lanes.select(
+        *keep,
         strict_integer(F.col("supplier_id"), t["supplier_id"], "supplier_id").alias("supplier_id"),
         *[cut_text(F.col(c), n).alias(c) for c, n in LANE_TEXT_LIMITS.items()],
         strict_integer(F.col("total_orders"), t["total_orders"], "total_orders").alias("total_orders"),

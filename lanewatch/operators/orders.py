@@ -9,15 +9,16 @@ from lanewatch.functions.rounding import round_half_even_exact
 from lanewatch.schemas import CLEAN_ORDERS
 
 
-def first_line_per_order(clean: DataFrame, position: str = "file_row", tie: str = "line_id") -> DataFrame:
+def first_line_per_order(clean: DataFrame, position: str = "file_row", tie: str = "line_id", by: tuple[str, ...] = ()) -> DataFrame:
     """Each order's clean line with the smallest export position, taken whole.
 
     Copies share position and id and are interchangeable; the tie column makes
     the pick independent of how the data is split. Lines read from an export have
     no id, and each has a position of its own. Spark trims each order to
-    one row before the shuffle (a partial window group limit).
+    one row before the shuffle (a partial window group limit). With ``by`` an
+    order has a first line in each group.
     """
-    w = Window.partitionBy("order_id").orderBy(*[F.col(c).asc() for c in (position, tie) if c in clean.columns])
+    w = Window.partitionBy(*by, "order_id").orderBy(*[F.col(c).asc() for c in (position, tie) if c in clean.columns])
     return clean.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 

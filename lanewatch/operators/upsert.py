@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from lanewatch.schemas import LANE, LANE_UPDATE_COLUMNS
@@ -28,12 +28,12 @@ def _dedupe_source(source: DataFrame, keys: list[str], update_cols: list[str], o
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str],
-           run_ts: dt.datetime, created_col: str = "created_at", order_col: str | None = None,
+           run_ts: dt.datetime | Column, created_col: str = "created_at", order_col: str | None = None,
            schema: T.StructType | None = None) -> DataFrame:
     """The target after merging the source on ``keys``.
 
     ``order_col`` names the source order when keys may repeat; without it the
-    source keys are taken to be unique.
+    source keys are taken to be unique. ``run_ts`` may be a column of the source, named with ``s.``.
     """
     schema = schema or target.schema
     if order_col:
@@ -75,14 +75,27 @@ def merge_outcomes(target: DataFrame, source: DataFrame, keys: list[str], update
             .select("outcome", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
 
 
-def upsert_lanes_by_label(target: DataFrame, source: DataFrame, run_ts: dt.datetime,
-                          update_cols: list[str] = LANE_UPDATE_COLUMNS) -> DataFrame:
+def _first_and_last_lanes(source: DataFrame, update_cols: list[str], order_col: str) -> DataFrame:
+    """The rows that each lane comes first with, updated by those that it comes last with."""
+    w = Window.partitionBy(*LANE).orderBy(order_col)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = F.last(order_col).over(whole) != F.col(order_col)
+    lasts = {c: F.when(again, F.last(c).over(whole)).otherwise(F.col(c)) for c in update_cols}
+    return source.withColumns({**lasts, "_turn": F.rank().over(w)}).where("_turn = 1").drop("_turn")
+
+
+def upsert_lanes_by_label(target: DataFrame, source: DataFrame, run_ts: dt.datetime | Column,
+                          update_cols: list[str] = LANE_UPDATE_COLUMNS, order_col: str | None = None) -> DataFrame:
     """Merge lanes matched on the labels themselves, so a known lane keeps its id.
 
     New lanes take ids after the largest stored id in ascending label order.
     The lane tables are small, so the numbering window runs on new lanes only.
+    A source of several scorecards names their order in ``order_col``; the result
+    is that of merging one after the other. ``run_ts`` may be a column of the source, named with ``s.``.
     """
     schema = target.schema
+    if order_col:
+        source = _first_and_last_lanes(source, update_cols, order_col)
     t = target.withColumn("_t", F.lit(True)).alias("t")
     s = source.drop("supplier_id").withColumn("_s", F.lit(True)).alias("s")
     cond = [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in LANE]
@@ -90,12 +103,13 @@ def upsert_lanes_by_label(target: DataFrame, source: DataFrame, run_ts: dt.datet
     in_t = F.col("t._t").isNotNull()
     in_s = F.col("s._s").isNotNull()
     top = target.agg(F.coalesce(F.max("supplier_id"), F.lit(0)).alias("top"))
-    rank = Window.orderBy(*[F.col(c).asc_nulls_last() for c in LANE])
+    turn = [F.col(f"s.{order_col}").alias("_turn")] if order_col else []
+    rank = Window.orderBy(*["_turn" for _ in turn], *[F.col(c).asc_nulls_last() for c in LANE])
     labels = [F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in LANE]
     merged = j.select(
         F.col("t.supplier_id").alias("stored_id"), *labels, in_t.alias("_in_t"),
         *[F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in update_cols],
-        F.when(in_t, F.col("t.created_at")).otherwise(F.lit(run_ts)).alias("created_at"),
+        F.when(in_t, F.col("t.created_at")).otherwise(F.lit(run_ts)).alias("created_at"), *turn,
     )
     known = merged.where("_in_t")
     new = (merged.where("NOT _in_t").crossJoin(F.broadcast(top))

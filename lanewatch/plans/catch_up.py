@@ -1,24 +1,24 @@
 """Loads exports that waited while loads were missed, month by month, as punctual loads would have done.
 
-The months are loaded into a working copy of the stored tables, which shares their files. Its
-manifests say which month came last, so a stopped run goes on with the next one. The stored tables take
-over the result in one step at the end; until then, or if a key check fails, they stay as they were.
+All waiting lines are cleaned in one pass, each month with its own medians, first lines and scorecard. The
+months' orders are then conformed one after another in a working copy of the stored tables, which shares
+their files. Its manifests say which month came last, so a stopped run goes on with the next one. One merge
+gives new orders and lanes the values of their first month and the news of their last, so the stored tables are
+written once, however many months waited. They take over the result in one step at the end; until then, or
+if a key check fails, they stay as they were.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lanewatch.functions.casting import cut_text
-from lanewatch.operators import constraints, upsert as up
-from lanewatch.operators.conform import conform_lanes
+from lanewatch.operators import cleaning, constraints, lanes as lane_ops, orders as order_ops, upsert as up
+from lanewatch.operators.conform import conform_lanes, conform_orders
 from lanewatch.plans.common import warehouse_over
 from lanewatch.plans.load import ensure_tables, load_violations, stage_order_merge
-from lanewatch.plans.preprocess import preprocess
-from lanewatch.schemas import LANE, LANE_TEXT_LIMITS, STORED_TABLES
+from lanewatch.schemas import LANE, ORDER_STORE, ORDER_UPDATE_COLUMNS, STORED_TABLES
 from lanewatch.session import run_dir
 from lanewatch.sources.tables import read_table
 from lanewatch.sources.warehouse import Warehouse
@@ -26,36 +26,53 @@ from lanewatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def export_month(exported: str = "extracted_at"):
+def export_month(exported: str = "extracted_at") -> Column:
     """Months since year 0 of an export time in UTC."""
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(exported) / 86_400_000_000).cast("int"))
     return (F.year(day) * 12 + F.month(day) - 1).alias("month")
 
 
-def month_end(month: int) -> dt.datetime:
+def month_end(month: Column) -> Column:
     """The first instant after a month."""
-    return dt.datetime((month + 1) // 12, (month + 1) % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    day = F.make_date(F.floor((month + 1) / 12).cast("int"), (month + 1) % 12 + 1, F.lit(1))
+    return F.timestamp_micros(F.unix_date(day).cast("long") * 86_400_000_000)
+
+
+def stage_months(work: Warehouse, lines: DataFrame) -> dict[str, dict]:
+    """Preprocess each month's lines by themselves: the first clean line of its orders, and its lane scorecard."""
+    lines = lines.withColumn("month", export_month())
+    medians = cleaning.grouped_medians(cleaning.drop_incomplete_lines(lines), "month")
+    clean = cleaning.clean_order_lines(lines, medians).lines
+    firsts = order_ops.first_line_per_order(clean, by=("month",))
+    return {"waiting_lanes": work.stage("waiting_lanes", lane_ops.lane_scorecard(clean, by=("month",))),
+            "waiting_orders": work.stage("waiting_orders", firsts.hint("rebalance", "month"), partition_by=["month"])}
+
+
+def load_month(work: Warehouse, firsts: DataFrame, month: int, base: int) -> None:
+    """Add one month's orders, conformed, to those that the merge takes."""
+    orders = conform_orders(order_ops.project_orders(firsts.withColumn("supplier_id", F.lit(None).cast("long"))))
+    orders = orders.withColumns({"month": F.lit(month), "created_at": month_end(F.lit(month))})
+    work.publish({"month_orders": {**work.stage_append("month_orders", orders), "month": month, "base": base}})
 
 
 def with_stored_lane_ids(orders: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Cleaned orders with the smallest id that the stored lanes hold for their lane."""
-    ids = lanes.groupBy(*[F.col(c).alias(f"lane_{c}") for c in LANE]).agg(F.min("supplier_id").alias("supplier_id"))
-    labels = orders.drop("supplier_id").withColumns({f"lane_{c}": cut_text(F.col(c), LANE_TEXT_LIMITS[c]) for c in LANE})
-    return labels.join(ids, [f"lane_{c}" for c in LANE], "left").select(orders.columns)
+    """Conformed orders with the smallest id that the stored lanes hold for their lane."""
+    ids = lanes.groupBy(*LANE).agg(F.min("supplier_id").alias("supplier_id"))
+    return orders.drop("supplier_id").join(ids, LANE, "left").fillna(0, "supplier_id")
 
 
-def load_month(work: Warehouse, lines: DataFrame, month: int, base: int) -> None:
-    """Preprocess and merge one month's lines; lanes keep their ids, new ones follow."""
-    run_ts = month_end(month)
-    fresh = preprocess(lines)
-    lanes = work.stage("lane_scores", up.upsert_lanes_by_label(work.read("lane_scores"), conform_lanes(fresh.lanes), run_ts))
+def merge_months(work: Warehouse) -> None:
+    """Merge the lanes and orders of all months; lanes keep their ids, new ones follow month by month."""
+    fresh = conform_lanes(work.read("waiting_lanes"), keep=("month",)).withColumn("created_at", month_end(F.col("month")))
+    created = F.col("s.created_at")
+    lanes = work.stage("lane_scores", up.upsert_lanes_by_label(work.read("lane_scores"), fresh, created, order_col="month"))
     merged_lanes = work.read_staged(lanes)
-    # Written once, as the merge first asks for their buckets.
-    linked = work.read_staged(work.stage("month_orders", with_stored_lane_ids(fresh.orders, merged_lanes)))
-    orders, merged, buckets = stage_order_merge(work, linked, run_ts)
+    linked = with_stored_lane_ids(work.read("month_orders"), merged_lanes)
+    orders, merged, buckets = stage_order_merge(work, linked, created, merge=lambda stored, source, run_ts: up.upsert(
+        stored, source, ["order_id"], ORDER_UPDATE_COLUMNS, run_ts, order_col="month", schema=ORDER_STORE))
     constraints.assert_no_violations(load_violations(work, merged_lanes, merged, buckets))
     work.publish({"lane_scores": {**lanes, "checked": True}, "detections": {**work.tables()["detections"], "checked": True},
-                  "order_store": {**orders, "checked": True, "month": month, "base": base}})
+                  "order_store": {**orders, "checked": True, "merged": True}})
 
 
 def catch_up(wh: Warehouse, lines: DataFrame, work_dir: str) -> dict:
@@ -67,16 +84,17 @@ def catch_up(wh: Warehouse, lines: DataFrame, work_dir: str) -> dict:
     work = Warehouse(spark, f"{work_dir}/warehouse")
     if not work.version():
         ensure_tables(wh)
-        entries = {name: wh.tables()[name] for name in STORED_TABLES}
-        waiting = work.stage("waiting_lines", lines.withColumn("month", export_month()), partition_by=["month"])
-        entries["order_store"] = {**entries["order_store"], "month": -1, "base": wh.version()}
-        work.publish({**entries, "waiting_lines": waiting})
-    state = work.tables()["order_store"]
-    waiting = work.read("waiting_lines")
+        base = wh.version()
+        entries = {name: wh.tables()[name] for name in STORED_TABLES} | stage_months(work, lines)
+        work.publish({**entries, "waiting_orders": {**entries["waiting_orders"], "month": -1, "base": base}})
+    state = work.tables().get("month_orders", work.tables()["waiting_orders"])
+    waiting = work.read("waiting_orders")
     months = sorted(r.month for r in waiting.select("month").distinct().collect() if r.month > state["month"])
     for month in months:
         load_month(work, waiting.where(F.col("month") == month).drop("month"), month, state["base"])
         log.info("catch_up: month %d-%02d loaded", month // 12, month % 12 + 1)
+    if work.exists("month_orders") and not work.tables()["order_store"].get("merged"):
+        merge_months(work)
     done = work.tables()
     if wh.tables()["order_store"] != done["order_store"]:
         wh.publish({name: done[name] for name in STORED_TABLES}, expected_version=state["base"])

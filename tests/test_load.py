@@ -1,6 +1,7 @@
 """Conforming, merging, key checks and publishing of the stored tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -254,3 +255,19 @@ def test_catch_up_equals_punctual_loads_and_resumes(spark, tmp_dir, monkeypatch)
     version = wh.version()
     C.catch_up(wh, lines, f"{tmp_dir}/work")
     assert wh.version() == version
+
+
+def test_catch_up_writes_the_stored_tables_once(spark, tmp_dir):
+    """However many months waited; a known order takes their last news, and a month fills gaps with its own median."""
+    from lanewatch.plans import catch_up as C
+    from tests.rows import lines_frame
+    line = dict(order_date="1/31/2018 22:56", ship_date="2/3/2018 22:56", ship_days_sched=4.0, order_region="West", shipping_mode="First", market="Europe")
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    lanes = spark.createDataFrame([(1, "Europe", "West", "First", 3, 1.0, 50.0, 2.0)], CLEAN_LANES)
+    load.load_frames(wh, lanes, orders_df(spark, clean_order(order_id=5, quantity=4.0)), RUN)
+    lines = [dict(line, order_id=order, ship_days_real=4.0 + month, quantity=quantity, extracted_at=dt.datetime(2026, month, 2, tzinfo=dt.timezone.utc))
+             for month in (1, 2, 3) for order, quantity in ((5, 10.0 * month), (10 + month, None))]
+    C.catch_up(wh, lines_frame(spark, lines), f"{tmp_dir}/work")
+    got = {r.order_id: (float(r.delay_days), r.quantity) for r in wh.read("order_store").collect()}
+    assert got == {5: (3.0, 4), 11: (1.0, 10), 12: (2.0, 20), 13: (3.0, 30)}
+    assert [len(os.listdir(f"{tmp_dir}/work/warehouse/{name}")) for name in ("order_store", "lane_scores")] == [1, 1]
