@@ -1,7 +1,9 @@
 """Operators over small tables with nulls, empty texts, copies and clashing columns. All texts are made up."""
 
 import os
+import tracemalloc
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +108,13 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == near_lines.repeated_lines(none).count() == 0
     assert suffix_tree.score_texts(docs, none).count() == 8 and source_mixing.mix_sources(none).count() == 0
+
+
+def test_remembered_words_take_little_memory():
+    made_up = ["".join(letters) for letters in product("bcdfg", "aeiou", "klmnp", "aeiou", "rstvw", "aeiou")]
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    encoder.encode([" ".join(made_up)])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(encoder.ids) == len(made_up) and held < 200 * len(made_up)
