@@ -287,9 +287,9 @@ def run_score_new_orders(lines: DataFrame, wh: Warehouse, forest, stats, offset,
     span = wh.tables()["order_store"]["span"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_each_line(batch)
-        known = wh.read("order_store", touched_buckets(lines, "order_id", span)).select("order_id")
-        clean = lines.join(known, "order_id", "left_anti")
+        known = wh.read("order_store", touched_buckets(batch, "order_id", span)).select("order_id")
+        # Written once, as the lanes and the orders both come from these lines.
+        clean = wh.read_staged(wh.stage("new_lines", clean_each_line(batch).join(known, "order_id", "left_anti")))
         stored = wh.read("lane_scores")
         unknown = lane_scorecard(clean).join(stored.select(*LANE), LANE, "left_anti")
         lanes = wh.stage("lane_scores", upsert_lanes_by_label(stored, conform_lanes(unknown), run_ts))

@@ -97,6 +97,8 @@ def test_new_orders_are_scored_once_and_stored(spark, data_root, tmp_dir):
     out = streaming.run_score_new_orders(stream, wh, *model, f"{tmp_dir}/cp", DEFAULT_RUN_TS)
     assert out.count() > old and out.count() == out.select("order_id").distinct().count()
     assert store_violations(wh.read("lane_scores"), wh.read("order_store"), out).count() == 0
+    # The lines of new orders are cleaned once and stored for the steps that follow.
+    assert spark.read.parquet(f"{wh.root}/new_lines/*").where("order_ts is null").count() == 0
 
 
 def test_late_export_audit_equals_batch(spark, data_root, tmp_dir):
