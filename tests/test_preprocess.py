@@ -184,3 +184,27 @@ def test_export_without_some_columns(spark, tmp_dir):
     write_export(f"{tmp_dir}/none.csv", ["order id"], [[7]])
     with pytest.raises(MissingHeaderError):
         run_preprocess_export(spark, f"{tmp_dir}/none.csv", f"{tmp_dir}/none")
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_large_export_is_read_by_many_tasks(spark, tmp_dir, monkeypatch, newline):
+    """Blocks of 90 bytes start anywhere, also inside quoted text over many lines; rows equal those of one task."""
+    import random
+    from lanewatch.sources import csv as source
+    draw = random.Random(3)
+    kinds = ["Kühler", 'a "b", c', "x\ny", '"\n"', ",\n,", "", " ", '"', "NA", "line, \n" * 40]
+    schema = spark.createDataFrame([], "a string, b string, n int").schema
+    fields = lambda: [draw.choices(kinds, [9, 3, 3, 3, 3, 9, 3, 3, 3, 1])[0] for _ in "ab"]
+    write_export(f"{tmp_dir}/large.csv", ["a", "b, b", "n"], [[*fields(), i] for i in range(300)], newline)
+    with open(f"{tmp_dir}/large.csv", "a", encoding="latin-1", newline="") as file:
+        file.write(f'5" pipe,"7"" pipe" or so,300{newline}{newline}x"y,"open,301')  # quotes as no export should have them
+    read = lambda: source.read_raw_order_csv(spark, tmp_dir, schema)
+    whole = [r[:3] for r in read().orderBy("src_order").collect()]
+    monkeypatch.setattr(source, "WHOLE_FILE", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "90")
+    try:
+        split = read()
+        assert [r[:3] for r in split.orderBy("src_order").collect()] == whole and len(whole) == 302
+        assert split.rdd.getNumPartitions() > 50
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
