@@ -208,3 +208,21 @@ def test_large_export_is_read_by_many_tasks(spark, tmp_dir, monkeypatch, newline
         assert split.rdd.getNumPartitions() > 50
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_large_wide_export_finds_its_columns(spark, tmp_dir, monkeypatch):
+    """A large file beside a small one with other columns: the rows and their order are those of whole files."""
+    from lanewatch.sources import csv as source
+    row = dict.fromkeys(RAW_HEADERS.values(), "7") | {"product_name": 'Brake\r\npad, "big"'}
+    for name, n, known in (("a", 60, list(RAW_HEADERS)), ("b", 2, list(RAW_HEADERS)[::-1])):
+        values = [[i if RAW_HEADERS[h] == "order_id" else row[RAW_HEADERS[h]] for h in known] for i in range(n)]
+        write_export(f"{tmp_dir}/{name}.csv", [*known, "Other"], [[*v, "x,\ny"] for v in values], "\r\n")
+    read = lambda: [r[:-1] for r in source.read_raw_export(spark, tmp_dir)[0].orderBy("file_row").collect()]
+    whole = read()
+    monkeypatch.setattr(source, "WHOLE_FILE", 2000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        assert read() == whole and len(whole) == 62
+        assert {r[list(RAW_HEADERS.values()).index("product_name")] for r in whole} == {row["product_name"]}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
