@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 EULER_GAMMA = 0.5772156649
+ROWS_AT_ONCE = 256
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
@@ -157,6 +158,33 @@ def forest_nodes(spark, forest: Forest) -> DataFrame:
     return spark.createDataFrame(forest.nodes, NODE_SCHEMA)
 
 
+def _descent(feat: np.ndarray, thr: np.ndarray, val: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes of all trees in a row: feature, threshold, path length and left child, with its right one behind it.
+
+    A leaf is its own left child, and no value lies above its threshold.
+    """
+    n_trees, width = feat.shape
+    at = np.arange(n_trees * width)
+    inner = feat.ravel() >= 0
+    return (np.where(inner, feat.ravel(), 0).astype(np.int64), np.where(inner, thr.ravel(), np.inf), val.ravel(),
+            np.where(inner, at + at % width, at), at[::width] + 1)
+
+
+def mean_paths(x: np.ndarray, depth: int, feature: np.ndarray, threshold: np.ndarray, length: np.ndarray,
+               left: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The mean path length of each row over all trees; few rows at a time, so that their places stay in the cache."""
+    out = np.empty(len(x))
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        part = np.ascontiguousarray(x[start:start + ROWS_AT_ONCE])
+        first = np.arange(len(part))[:, None] * x.shape[1]
+        node = np.tile(roots, (len(part), 1))
+        for _ in range(depth):
+            above = part.ravel().take(feature.take(node) + first) > threshold.take(node)
+            node = left.take(node) + above
+        out[start:start + ROWS_AT_ONCE] = length.take(node).mean(axis=1)
+    return out
+
+
 def score_forest(df: DataFrame, forest: Forest | None, keep: list[str], score_col: str = "raw_score") -> DataFrame:
     """Append the raw isolation score and mean path length to every row."""
     spark = df.sparkSession
@@ -164,29 +192,16 @@ def score_forest(df: DataFrame, forest: Forest | None, keep: list[str], score_co
                               + [T.StructField("mean_path", T.DoubleType()), T.StructField(score_col, T.DoubleType())])
     if forest is None:
         return spark.createDataFrame([], out_schema)
-    feat, thr, val = forest.arrays()
-    shared = spark.sparkContext.broadcast((feat, thr, val))
+    shared = spark.sparkContext.broadcast(_descent(*forest.arrays()))
     depth = forest.max_depth
     features = forest.features
     norm = float(average_path_length([forest.sample_size])[0])
-    n_trees = forest.n_trees
     cols = list(dict.fromkeys(keep + features))
 
     def score(batches):
-        f_arr, t_arr, v_arr = shared.value
-        trees = np.arange(n_trees)[None, :]
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            rows = np.arange(len(x))[:, None]
-            node = np.ones((len(x), n_trees), dtype=np.int64)
-            for _ in range(depth):
-                f = f_arr[trees, node]
-                inner = f >= 0
-                xv = x[rows, np.where(inner, f, 0)]
-                right = (xv > t_arr[trees, node]).astype(np.int64)
-                node = np.where(inner, 2 * node + right, node)
-            mean_path = v_arr[trees, node].mean(axis=1)
-            raw = -np.power(2.0, -mean_path / norm) if norm > 0 else np.full(len(x), -0.5)
+            mean_path = mean_paths(pdf[features].to_numpy(dtype=float), depth, *shared.value)
+            raw = -np.power(2.0, -mean_path / norm) if norm > 0 else np.full(len(pdf), -0.5)
             out = pdf[keep].copy()
             out["mean_path"] = mean_path
             out[score_col] = raw

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +129,19 @@ def test_runs_with_one_seed_agree(spark, data_root):
     row = detection_run_stability(spark, f"{data_root}/sf0.001", seeds=(42, 7)).first()
     assert 0 < row.flagged_both <= min(row.flagged_a, row.flagged_b)
     assert row.jaccard == row.flagged_both / (row.flagged_a + row.flagged_b - row.flagged_both)
+
+
+def test_mean_paths_equal_a_walk_down_each_tree():
+    from lanewatch.operators import forest
+    rows = np.random.default_rng(5).normal(size=(700, 3)).round(1)
+    rows[:3] = [[np.inf, -np.inf, 0], [0, 0, 0], [np.nan, 1, 1]]
+    nodes = [node for tree in range(7) for node in forest.grow_tree(rows[3 + tree * 90:][:64], tree, 1, 6)]
+    arrays = forest.Forest(list("abc"), 7, 64, 6, 1, pd.DataFrame(nodes, columns=forest.NODE_SCHEMA.fieldNames())).arrays()
+    places = {(tree, node): rest for tree, node, *rest in nodes}
+
+    def walk(row, tree, node=1):
+        _, _, feature, threshold, length = places[tree, node]
+        return length if feature < 0 else walk(row, tree, 2 * node + int(row[feature] > threshold))
+
+    want = [np.mean([walk(row, tree) for tree in range(7)]) for row in rows]
+    assert forest.mean_paths(rows, 6, *forest._descent(*arrays)).tolist() == pytest.approx(want, abs=1e-12)
