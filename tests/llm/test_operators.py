@@ -1,6 +1,7 @@
 """Operators over small tables with nulls, empty texts, copies and clashing columns. All texts are made up."""
 
 import os
+import random
 import tracemalloc
 from functools import partial
 from itertools import product
@@ -56,6 +57,40 @@ def test_repeated_lines(spark):
     assert rows(near_lines.drop_repeated_lines(docs, repeated))[2].text == ""
 
 
+def test_lines_with_edited_words(spark, monkeypatch):
+    """Groups of made-up lines are those of a comparison of all pairs, but few pairs are compared."""
+    compared, compare = [], near_lines._near
+    monkeypatch.setattr(near_lines, "_near", lambda *args: compared.append(args[3].count()) or compare(*args))
+    random_ = random.Random(4)
+    word = lambda: f"w{random_.randrange(10 ** 6)}"
+    lines = []
+    for size in (4, 8, 12, 19, 20, 21, 35, 60, 110):
+        base = [word() for _ in range(size)]
+        lines += [" ".join(base)] * 3
+        for _ in range(25):
+            edited = list(base)
+            for _ in range(random_.randrange(1, size // 8 + 2)):
+                at = random_.randrange(len(edited))
+                edited[at:at + random_.choice((0, 1, 1, 1))] = random_.choice(([word()], [edited[at - 1] + "x"], []))
+            lines.append(" ".join(edited))
+    groups = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if groups[i] != groups[j] and (a == b or near_lines.near(a, b)):
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    assert len({*groups}) < 0.6 * len(lines)
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert rows(near_lines.repeated_lines(docs))[1].repeated == [i for i, g in enumerate(groups) if i != g]
+    assert sum(compared) < 5 * len(lines)
+
+
+def test_one_word_in_ten_may_differ():
+    line = "this made up line has some more words than ten so that one of them may be another word and then it is near".split()
+    edit = lambda *places: " ".join("changed" if i in places else w for i, w in enumerate(line))
+    assert near_lines.near(edit(), edit(3, 15)) and not near_lines.near(edit(), edit(3, 9, 15))
+
+
 def test_repeated_lines_in_late_partitions(spark, monkeypatch):
     describe = near_lines._describe
     monkeypatch.setattr(near_lines, "_describe", lambda docs: describe(docs).withColumn("row", F.col("row") + (5000 << 33)))
